@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +18,20 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (trim_ws(text) == "")
 
 
-@F.pandas_udf(StringType())
-def nfc(texts: pd.Series) -> pd.Series:
-    """Unicode NFC form, batch by batch through Arrow."""
-    return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
+def _nfc_udf():
+    # Defined in a closure so executors receive the function itself and need
+    # no access to this package.
+    def to_nfc(texts: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return texts.map(lambda t: ud.normalize("NFC", t) if isinstance(t, str) else t)
+
+    return F.pandas_udf(to_nfc, StringType())
+
+
+def nfc(text: Column) -> Column:
+    """Unicode NFC form, computed batch by batch through Arrow."""
+    return _nfc_udf()(text)
 
 
 def clean_text(text: Column) -> Column:

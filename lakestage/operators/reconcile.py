@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestage.functions.columns import qcol
+
 _SIDE = "__side"
 
 
@@ -39,8 +41,11 @@ def _check_compatible(source: DataFrame, target: DataFrame) -> None:
             raise TypeError(f"column {i + 1} is a map; compare array_sort(map_entries(...)) instead")
 
 
-def _positional(df: DataFrame, names: Sequence[str], side: int) -> DataFrame:
-    return df.toDF(*names).withColumn(_SIDE, F.lit(side).cast("tinyint"))
+def _tagged_union(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Both sides, one after the other; ``unionAll`` matches columns by position and keeps the source's names."""
+    return source.withColumn(_SIDE, F.lit(1).cast("tinyint")).unionAll(
+        target.withColumn(_SIDE, F.lit(0).cast("tinyint"))
+    )
 
 
 def row_counts_by_side(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -49,13 +54,11 @@ def row_counts_by_side(source: DataFrame, target: DataFrame) -> DataFrame:
     Columns take the source's names.
     """
     _check_compatible(source, target)
-    names = [f"c{i}" for i in range(len(source.columns))]
-    both = _positional(source, names, 1).unionAll(_positional(target, names, 0))
-    counted = both.groupBy(*names).agg(
+    both = _tagged_union(source, target)
+    return both.groupBy(*[qcol(c) for c in source.columns]).agg(
         F.sum(F.col(_SIDE).cast("bigint")).alias("source_count"),
         F.sum((1 - F.col(_SIDE)).cast("bigint")).alias("target_count"),
     )
-    return counted.toDF(*source.columns, "source_count", "target_count")
 
 
 def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -65,13 +68,12 @@ def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     repeats, are not reported, so an empty result does not prove equality.
     """
     _check_compatible(source, target)
-    names = [f"c{i}" for i in range(len(source.columns))]
-    both = _positional(source, names, 1).unionAll(_positional(target, names, 0))
-    presence = both.groupBy(*names).agg(
+    both = _tagged_union(source, target)
+    presence = both.groupBy(*[qcol(c) for c in source.columns]).agg(
         F.max(F.col(_SIDE)).alias("in_source"), F.min(F.col(_SIDE)).alias("not_in_target")
     )
     return presence.where((F.col("in_source") == 1) & (F.col("not_in_target") == 1)).select(
-        *[F.col(n).alias(c) for n, c in zip(names, source.columns)]
+        *[qcol(c) for c in source.columns]
     )
 
 
