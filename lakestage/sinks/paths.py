@@ -41,3 +41,10 @@ def hadoop_fs(spark, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def normalize_plain(path: str) -> str:
+    """Python-side twin of ``normalized_path`` for a single plain path."""
+    if path.startswith("file:"):
+        return "file:/" + path[len("file:"):].lstrip("/")
+    return path
