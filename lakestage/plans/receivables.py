@@ -323,12 +323,17 @@ def approx_amount_quantiles(items: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def approx_distinct_customers_by_month(items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct billed customers per company and posting month (HyperLogLog++)."""
+def approx_distinct_customers_by_month(items: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct billed customers per company and posting month.
+
+    A DataSketches HLL sketch per group: small groups are held as exact
+    coupon lists, large ones as a sketch with about 0.8% relative error, and
+    sketches merge partially in every task before the shuffle.
+    """
     return (
         items.where(F.col("shkzg") == "S")
         .groupBy("bukrs", first_of_month("budat").alias("month"))
-        .agg(F.approx_count_distinct("kunnr", rsd).cast("double").alias("est_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("kunnr", lg_config_k)).cast("double").alias("est_customers"))
     )
 
 
