@@ -404,3 +404,68 @@ def run_account_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def run_account_text_coverage(spark: SparkSession, root: str) -> DataFrame:
     return account_text_coverage(load(spark, root, "gl_accounts"), load(spark, root, "gl_account_texts"))
+
+
+_WALK_SQL = """
+walk(versn, ergsl, anc, parent, path) as (
+  select versn, ergsl, ergsl, parent, [ergsl] from fs_items where versn = '{v}'
+  union all
+  select w.versn, w.ergsl, p.ergsl, p.parent, list_append(w.path, p.ergsl)
+  from walk w join fs_items p on p.versn = w.versn and p.ergsl = w.parent
+  where not list_contains(w.path, p.ergsl)
+)"""
+
+FS_STATEMENT_ROLLUP_SQL = f"""
+with recursive {_WALK_SQL.format(v='BRGA')},
+sel as (select * from gl_totals where rrcty = '0' and rldnr = '0L' and ryear = 2025),
+bal as (select bukrs, racct,
+          sum(hslvt+hsl01+hsl02+hsl03+hsl04+hsl05+hsl06+hsl07+hsl08+hsl09+hsl10+hsl11+hsl12+hsl13+hsl14+hsl15+hsl16) as v
+        from sel group by all),
+r as (select * from fs_item_accounts where versn = 'BRGA' and vonkt <= bilkt),
+recv as (select b.bukrs, r.ergsl, b.v from bal b join r on b.racct between r.vonkt and r.bilkt
+         where (r.soll = 'X' and b.v > 0) or (r.haben = 'X' and b.v < 0)),
+amt as (select recv.bukrs, w.anc as ergsl, sum(recv.v) as amount from recv join walk w on w.ergsl = recv.ergsl group by all),
+co as (select distinct bukrs from sel),
+it as (select ergsl from fs_items where versn = 'BRGA')
+select co.bukrs, it.ergsl, cast(coalesce(amt.amount, 0) as decimal(38,2)) as amount
+from co cross join it left join amt on amt.bukrs = co.bukrs and amt.ergsl = it.ergsl
+"""
+
+INCOME_STATEMENT_BY_COMPANY_SQL = f"""
+with recursive {_WALK_SQL.format(v='DRE1')},
+sel as (select * from gl_totals where rrcty = '0' and rldnr = '0L'),
+mv as (select bukrs, ryear, racct,
+          sum(hsl01+hsl02+hsl03+hsl04+hsl05+hsl06+hsl07+hsl08+hsl09+hsl10+hsl11+hsl12+hsl13+hsl14+hsl15+hsl16) as v
+       from sel group by all),
+r as (select * from fs_item_accounts where versn = 'DRE1' and vonkt <= bilkt),
+recv as (select m.bukrs, m.ryear, r.ergsl, m.v from mv m join r on m.racct between r.vonkt and r.bilkt
+         where (r.soll = 'X' and m.v > 0) or (r.haben = 'X' and m.v < 0)),
+amt as (select recv.bukrs, recv.ryear, w.anc as ergsl, sum(recv.v) as amount
+        from recv join walk w on w.ergsl = recv.ergsl group by all),
+per as (select distinct bukrs, ryear from sel),
+it as (select ergsl from fs_items where versn = 'DRE1' and stufe <= 1)
+select per.bukrs, per.ryear, it.ergsl, cast(coalesce(amt.amount, 0) as decimal(38,2)) as amount
+from per cross join it left join amt on amt.bukrs = per.bukrs and amt.ryear = per.ryear and amt.ergsl = it.ergsl
+"""
+
+FS_HIERARCHY_INTEGRITY_SQL = f"""
+with recursive walk(versn, ergsl, cur, parent, depth, path, status) as (
+  select versn, ergsl, ergsl, parent, 0, [ergsl], case when parent is null then 'ok' end from fs_items
+  union all
+  select w.versn, w.ergsl, p.ergsl, p.parent, w.depth + 1, list_prepend(p.ergsl, w.path),
+         case when p.ergsl is null then 'orphan' when list_contains(w.path, p.ergsl) then 'cycle'
+              when p.parent is null then 'ok' end
+  from walk w left join fs_items p on p.versn = w.versn and p.ergsl = w.parent
+  where w.status is null
+), ends as (select * from walk where status is not null),
+per as (
+  select versn, count(*) as items, count(*) filter (where status = 'ok' and depth = 0) as roots,
+         count(*) filter (where status = 'orphan') as orphan_items, count(*) filter (where status = 'cycle') as cycle_items,
+         (max(depth) filter (where status = 'ok'))::int as max_depth
+  from ends group by versn
+), v as (select versn from fs_items union select versn from fs_versions)
+select v.versn, coalesce(items, 0) as items, coalesce(roots, 0) as roots, coalesce(orphan_items, 0) as orphan_items,
+       coalesce(cycle_items, 0) as cycle_items, max_depth,
+       exists (select 1 from fs_versions f where f.versn = v.versn) as has_text
+from v left join per on per.versn = v.versn
+"""
