@@ -24,8 +24,16 @@ DEC38 = "decimal(38,2)"
 DEC23 = "decimal(23,2)"
 
 
-def current_items(items: DataFrame) -> DataFrame:
-    """Each complete-keyed line's surviving version."""
+def current_items(items: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each complete-keyed line's surviving version.
+
+    ``columns`` names the columns a report needs; only those (with the key,
+    ``changed_at`` and ``augdt``) are carried through the aggregate, so the
+    scan reads just them.
+    """
+    if columns is not None:
+        keep = [*RECEIVABLE_KEY, "changed_at", "augdt"]
+        items = items.select(*keep, *[c for c in columns if c not in keep])
     return receivable_survivors(items.where(has_full_key()), RECEIVABLE_KEY)
 
 
@@ -65,7 +73,7 @@ from receivable_items group by all
 def receivables_aging(items: DataFrame, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
     """Open items per company and days-past-due bucket as of ``as_of``."""
     asof = F.lit(as_of)
-    current = current_items(items)
+    current = current_items(items, ["budat", "zfbdt", "zbd1t", "shkzg", "dmbtr"])
     open_items = current.where(
         (F.col("augdt").isNull() | (F.col("augdt") > asof)) & (F.col("budat") <= asof)
     ).select("bukrs", F.datediff(asof, F.date_add("zfbdt", F.col("zbd1t"))).alias("overdue"),
@@ -102,7 +110,7 @@ from o where amount is not null group by all
 
 def payment_behaviour_by_customer(items: DataFrame) -> DataFrame:
     """Cleared debit items per customer: count, mean days late at clearing and share cleared late."""
-    cleared = current_items(items).where(F.col("augdt").isNotNull() & (F.col("shkzg") == "S"))
+    cleared = current_items(items, ["kunnr", "zfbdt", "zbd1t", "shkzg"]).where(F.col("augdt").isNotNull() & (F.col("shkzg") == "S"))
     late = F.datediff(F.col("augdt"), F.date_add("zfbdt", F.col("zbd1t")))
     return (
         cleared.select("kunnr", late.alias("days_late"))
@@ -125,7 +133,7 @@ from s where augdt is not null and shkzg = 'S' group by kunnr
 
 def open_balances(items: DataFrame) -> DataFrame:
     """Open surviving items with a debit/credit amount: company, customer, account, signed amount."""
-    current = current_items(items).where(F.col("augdt").isNull())
+    current = current_items(items, ["kunnr", "hkont", "shkzg", "dmbtr"]).where(F.col("augdt").isNull())
     return current.select("bukrs", "kunnr", "hkont", signed_amount().alias("amount")).where(
         F.col("amount").isNotNull()
     )
@@ -161,7 +169,8 @@ select bukrs, rank::int as rank, kunnr, cast(open_amount as decimal(38,2)) as op
 
 def monthly_billing_by_unit(items: DataFrame, units: DataFrame) -> DataFrame:
     """Invoiced (debit) amount per posting month and business unit, from each line's first version."""
-    first = surviving_versions(items.where(has_full_key()), RECEIVABLE_KEY, [F.col("changed_at")], pick="min")
+    needed = items.select(*RECEIVABLE_KEY, "changed_at", "budat", "gsber", "shkzg", "dmbtr")
+    first = surviving_versions(needed.where(has_full_key()), RECEIVABLE_KEY, [F.col("changed_at")], pick="min")
     billed = first.where(F.col("shkzg") == "S").select(
         first_of_month("budat").alias("month"), unit_code(F.col("gsber")).alias("unit_code"), "dmbtr"
     )
