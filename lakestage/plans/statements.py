@@ -109,9 +109,10 @@ def overlapping_account_ranges(fs_item_accounts: DataFrame) -> DataFrame:
         pairs = a.join(F.broadcast(b), overlap, "inner")
     else:
         prefix = 4
-        span = lambda lo, hi: F.explode(
-            F.sequence(F.substring(lo, 1, prefix).cast("int"), F.substring(hi, 1, prefix).cast("int"))
-        )
+
+        def span(lo, hi):
+            return F.explode(F.sequence(F.substring(lo, 1, prefix).cast("int"), F.substring(hi, 1, prefix).cast("int")))
+
         pairs = (
             a.withColumn("bk", span(F.col("vonkt_a"), F.col("bilkt_a")))
             .join(b.withColumn("bk", span(F.col("vonkt_b"), F.col("bilkt_b"))), ["bk"], "inner")
