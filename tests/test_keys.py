@@ -69,3 +69,12 @@ def test_key_is_first_and_rows_unchanged(spark):
     out = with_staging_key(df, ["k"])
     assert out.drop("ID_stg").exceptAll(df).count() == 0 and out.count() == 2
     assert out.select(F.col("ID_stg")).distinct().count() == 1
+
+
+def test_register_views_runs_template_per_table(spark):
+    from lakestage.plans.staging import register_views
+
+    frames = {"t_one": spark.createDataFrame([(1,), (2,)], "a int"), "t-two": spark.createDataFrame([(3,)], "a int")}
+    out = register_views(spark, list(frames), frames.__getitem__, "select count(*) as n from {table}")
+    assert {k: v.first().n for k, v in out.items()} == {"t_one": 2, "t-two": 1}
+    assert spark.table("t_one").count() == 2
