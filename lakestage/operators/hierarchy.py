@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.operators.sizing import is_small
-
 CHECKPOINT_EVERY = 8
 
 
@@ -37,10 +35,7 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
     """
     nodes = _nodes(items, group, node, parent).cache()
     # Looking up a chain head's parent: the parent's own parent, if the parent exists.
-    # Item trees are dimension tables; once measured small, the links go to every task.
     links = nodes.select("g", F.col("n").alias("p"), F.col("p").alias("p_next"), F.lit(True).alias("found"))
-    if is_small(nodes):
-        links = F.broadcast(links)
     # A chain's head: node n has reached ancestor a, whose parent is p.
     frontier = nodes.select("g", "n", F.col("n").alias("a"), "p", F.lit(0).alias("dist"))
     pairs = frontier.select("g", "n", "a", "dist")
