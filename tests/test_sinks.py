@@ -147,3 +147,13 @@ def test_append_changed_since_is_rerunnable(spark, folder):
     again = append_changed_since(spark, source, folder)
     assert again.count() == 0
     assert spark.read.parquet(folder).count() == 3
+
+
+def test_vacuum_leaves_files_it_did_not_write(spark, folder):
+    overwrite(spark.range(3), f"{folder}/run-1")
+    os.makedirs(f"{folder}/notes", exist_ok=True)
+    with open(f"{folder}/notes/readme.txt", "w") as fh:
+        fh.write("kept")
+    write_manifest(spark, f"{folder}/run-1", target=folder)
+    assert vacuum(spark, folder) == 0
+    assert os.path.exists(f"{folder}/notes/readme.txt")
