@@ -17,7 +17,7 @@ from lakestage.plans.tables import load
 from lakestage.session import new_run_folder
 from lakestage.sinks.manifest import read_from_manifest, read_manifest, write_manifest
 from lakestage.sinks.overwrite import overwrite
-from lakestage.sinks.upsert import append_changed_since, upsert
+from lakestage.sinks.upsert import append_changed_since, read_partitioned, upsert_partitioned
 from lakestage.sinks.vacuum import vacuum
 from lakestage.sinks.versioned import VersionedTable
 from lakestage.sources.lake import LakeZone
@@ -105,12 +105,16 @@ def incremental_append(source: DataFrame, lake_path: str) -> DataFrame:
     return append_changed_since(source.sparkSession, keyed_receivables(source), lake_path)
 
 
-def upsert_latest(updates: DataFrame, table: VersionedTable) -> DataFrame:
-    """Merge receivable rows into the keyed lake table (rows with a null key part are skipped)."""
+def upsert_latest(updates: DataFrame, target: str) -> DataFrame:
+    """Merge receivable rows into the keyed lake table, partitioned by fiscal year.
+
+    Rows with a null key part are skipped. Only the years the rows touch are
+    rewritten; the merged table is returned as read back.
+    """
     spark = updates.sparkSession
     keyed = keyed_receivables(updates.where(has_full_key()))
-    upsert(spark, table, keyed, RECEIVABLE_KEY, latest_order())
-    return table.read(spark, schema=keyed.schema)
+    upsert_partitioned(spark, target, keyed, RECEIVABLE_KEY, latest_order(), "gjahr")
+    return read_partitioned(spark, target, keyed.schema)
 
 
 def quarantine_on_load(items: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

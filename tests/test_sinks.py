@@ -157,3 +157,19 @@ def test_vacuum_leaves_files_it_did_not_write(spark, folder):
     write_manifest(spark, f"{folder}/run-1", target=folder)
     assert vacuum(spark, folder) == 0
     assert os.path.exists(f"{folder}/notes/readme.txt")
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark, folder):
+    from lakestage.sinks.upsert import read_partitioned, upsert_partitioned
+
+    schema = "k int, y int, t int, v string"
+    start = spark.createDataFrame([(1, 2024, 1, "a"), (2, 2025, 1, "b"), (3, 2025, 1, "c")], schema)
+    upsert_partitioned(spark, folder, start, ["k", "y"], [F.col("t")], "y")
+    untouched = sorted(os.listdir(f"{folder}/y=2024"))
+    updates = spark.createDataFrame([(2, 2025, 2, "b2"), (3, 2025, 0, "old"), (4, 2025, 1, "d"), (4, 2025, 1, "d")], schema)
+    upsert_partitioned(spark, folder, updates, ["k", "y"], [F.col("t")], "y")
+    assert sorted(os.listdir(f"{folder}/y=2024")) == untouched
+    once = sorted(tuple(r) for r in read_partitioned(spark, folder, start.schema).collect())
+    upsert_partitioned(spark, folder, updates, ["k", "y"], [F.col("t")], "y")
+    twice = sorted(tuple(r) for r in read_partitioned(spark, folder, start.schema).collect())
+    assert once == twice == [(1, 2024, 1, "a"), (2, 2025, 2, "b2"), (3, 2025, 1, "c"), (4, 2025, 1, "d")]
