@@ -226,19 +226,47 @@ def conflicting_item_versions(items: DataFrame) -> DataFrame:
     return grouped.select(*key, "distinct_rows", F.array_compact(F.array(*differs)).alias("columns"))
 
 
-def receivable_version_history(items: DataFrame) -> DataFrame:
-    """Successive versions of each line with the interval during which each was current."""
+def receivable_version_history(items: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Successive versions of each line with the interval during which each was current.
+
+    Versions are numbered without sorting any line's versions in one task:
+    the distinct versions are range-partitioned on the full sort order, so a
+    line with very many versions spreads over several partitions; each
+    (line, partition) slice is ranked on its own, and a small per-slice
+    summary (row count, first change time) supplies each slice's offset and
+    the change time that follows its last row.
+    """
     distinct = items.where(has_full_key()).distinct()
     others = [c for c in items.columns if c not in (*RECEIVABLE_KEY, "changed_at", "augdt")]
-    w = Window.partitionBy(*RECEIVABLE_KEY).orderBy(
-        F.col("changed_at").asc(), F.col("augdt").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]
+    order = [F.col("changed_at").asc(), F.col("augdt").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]]
+    n = partitions or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = distinct.repartitionByRange(n, *[F.col(k).asc() for k in RECEIVABLE_KEY], *order).withColumn(
+        "slice", F.spark_partition_id()
+    )
+    slice_key = [*RECEIVABLE_KEY, "slice"]
+    local = Window.partitionBy(*slice_key).orderBy(*order)
+    ranked = ranged.select(
+        *RECEIVABLE_KEY, "slice", "changed_at", "augdt",
+        F.row_number().over(local).alias("local_no"),
+        F.lead("changed_at").over(local).alias("local_next"),
+    )
+    per_slice = ranged.groupBy(*slice_key).agg(
+        F.count(F.lit(1)).alias("n"), F.min("changed_at").alias("first_at")
+    )
+    across = Window.partitionBy(*RECEIVABLE_KEY).orderBy("slice")
+    offsets = per_slice.select(
+        *slice_key,
+        F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lead("first_at").over(across).alias("next_slice_at"),
     )
-    return distinct.select(
+    joined = ranked.join(offsets, slice_key, "inner")
+    valid_to = F.coalesce(F.col("local_next"), F.col("next_slice_at"))
+    return joined.select(
         *RECEIVABLE_KEY,
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("local_no") + F.col("offset")).cast("int").alias("version_no"),
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
-        F.lead("changed_at").over(w).isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
         "augdt",
     )
 

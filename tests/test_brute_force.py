@@ -72,3 +72,35 @@ def test_staging_key_audit_and_composite_keys(spark, data_dir, folder):
             assert composite[(domain, table)] == (
                 len(distinct_tuples), len({concat_key(t) for t in distinct_tuples} - {None}), len(distinct_tuples)
             )
+
+
+def test_version_history_of_a_hot_line_split_over_partitions(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from lakestage.plans.receivables import receivable_version_history
+
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    # One made-up line carries 600 versions (most of the rows); a few other lines carry one or two.
+    for i in range(600):
+        rows.append(("C1", "0000000001", 2025, 1, base + dt.timedelta(hours=i // 2), dt.date(2025, 2, 1) if i % 2 else None))
+    rows += [("C1", f"{n:010d}", 2025, 1, base, None) for n in range(2, 40)]
+    rows += [("C2", "0000000002", 2025, 1, base, None), ("C2", "0000000002", 2025, 1, base + dt.timedelta(days=1), None)]
+    schema = "bukrs string, belnr string, gjahr int, buzei int, changed_at timestamp_ntz, augdt date"
+    df = spark.createDataFrame(rows, schema)
+    got = {(r.bukrs, r.belnr, r.version_no): (r.valid_from, r.valid_to, r.is_current, r.augdt)
+           for r in receivable_version_history(df, partitions=8).collect()}
+    want = {}
+    by_key = defaultdict(list)
+    for r in set(rows):
+        by_key[r[:4]].append(r)
+    for key, versions in by_key.items():
+        versions.sort(key=lambda r: (r[4], r[5] is not None, r[5] or dt.date.min))
+        for i, r in enumerate(versions):
+            nxt = versions[i + 1][4] if i + 1 < len(versions) else None
+            want[(key[0], key[1], i + 1)] = (r[4], nxt, nxt is None, r[5])
+    assert got == want
+    slices = receivable_version_history(df, partitions=8)
+    assert slices.where(F.col("belnr") == "0000000001").count() == 600
