@@ -173,3 +173,12 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, folder):
     upsert_partitioned(spark, folder, updates, ["k", "y"], [F.col("t")], "y")
     twice = sorted(tuple(r) for r in read_partitioned(spark, folder, start.schema).collect())
     assert once == twice == [(1, 2024, 1, "a"), (2, 2025, 2, "b2"), (3, 2025, 1, "c"), (4, 2025, 1, "d")]
+
+
+def test_delta_branch_reports_missing_connector(spark, folder):
+    from lakestage.sinks.delta import delta_available, delta_vacuum
+
+    if delta_available():
+        pytest.skip("the Delta connector is installed; its own tests cover it")
+    with pytest.raises(RuntimeError):
+        delta_vacuum(spark, folder)
