@@ -1,13 +1,15 @@
 """Parent-link trees (statement item hierarchies).
 
 Items are ``(group, node, parent)`` rows; a null parent marks a root and links
-never cross groups. ``ancestor_closure`` walks the links with one join per
-level: each round extends every unfinished chain by one parent, so the number
-of rounds is the depth of the deepest chain and the work per round is
-proportional to the chains still open. A chain ends at a root (``ok``), at a
-parent missing from its group (``orphan``) or on reaching a node it already
-passed (``cycle``). Lineage is cut every few rounds by a reliable checkpoint,
-so deep trees do not grow an unbounded plan.
+never cross groups. ``ancestor_closure`` walks every node's chain of parents
+one level per round. Each open chain carries the nodes it has passed as an
+array, so a round is a single join of the open chains with the parent links
+(broadcast when the item table is measured small) and a revisit is seen with
+``array_contains``. The number of rounds is the depth of the deepest chain; the
+work per round is proportional to the chains still open. A chain ends at a
+root (``ok``), at a parent missing from its group (``orphan``) or on reaching a
+node it already passed (``cycle``). Lineage is cut every few rounds by a
+reliable checkpoint, so deep trees do not grow an unbounded plan.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.operators.sizing import is_small
+
 CHECKPOINT_EVERY = 8
 
 
@@ -30,39 +34,39 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
 
     * ``pairs``: ``g, n, a, dist`` -- node ``n`` reaches ancestor ``a`` (itself
       at distance 0) by following ``dist`` links; each ancestor appears once.
-    * ``ends``: one row per node, ``g, n, status, root, depth`` with status
-      ``ok`` (root reached; ``root`` and ``depth`` set), ``orphan`` or ``cycle``.
+    * ``ends``: one row per node, ``g, n, status, root, depth, chain`` with
+      status ``ok`` (root reached; ``root`` and ``depth`` set), ``orphan`` or
+      ``cycle``; ``chain`` lists the nodes passed, from ``n`` upwards.
     """
     nodes = _nodes(items, group, node, parent).cache()
-    # Looking up a chain head's parent: the parent's own parent, if the parent exists.
     links = nodes.select("g", F.col("n").alias("p"), F.col("p").alias("p_next"), F.lit(True).alias("found"))
-    # A chain's head: node n has reached ancestor a, whose parent is p.
-    frontier = nodes.select("g", "n", F.col("n").alias("a"), "p", F.lit(0).alias("dist"))
-    pairs = frontier.select("g", "n", "a", "dist")
-    unresolved = F.lit(None).cast("string").alias("root"), F.lit(None).cast("int").alias("depth")
-    ends = None
+    if is_small(nodes):
+        links = F.broadcast(links)
+    frontier = nodes.select("g", "n", "p", F.array(F.col("n")).alias("chain"))
+    no_root = (F.lit(None).cast("string").alias("root"), F.lit(None).cast("int").alias("depth"))
+    parts = []
     round_no = 0
     while True:
         round_no += 1
-        done_ok = frontier.where(F.col("p").isNull()).select(
-            "g", "n", F.lit("ok").alias("status"), F.col("a").alias("root"), F.col("dist").alias("depth")
-        )
-        stepping = frontier.where(F.col("p").isNotNull()).join(links, ["g", "p"], "left")
-        orphans = stepping.where(F.col("found").isNull()).select("g", "n", F.lit("orphan").alias("status"), *unresolved)
-        moved = stepping.where(F.col("found")).select(
-            "g", "n", F.col("p").alias("a"), F.col("p_next").alias("p"), (F.col("dist") + 1).alias("dist")
-        )
-        seen = pairs.select("g", "n", "a")
-        cycles = moved.join(seen, ["g", "n", "a"], "left_semi").select(
-            "g", "n", F.lit("cycle").alias("status"), *unresolved
+        parts.append(frontier.where(F.col("p").isNull()).select(
+            "g", "n", F.lit("ok").alias("status"), F.element_at("chain", -1).alias("root"),
+            (F.size("chain") - 1).alias("depth"), "chain",
+        ))
+        step = frontier.where(F.col("p").isNotNull()).join(links, ["g", "p"], "left")
+        parts.append(step.where(F.col("found").isNull()).select("g", "n", F.lit("orphan").alias("status"), *no_root, "chain"))
+        revisit = F.array_contains(F.col("chain"), F.col("p"))
+        moved = step.where(F.col("found"))
+        parts.append(moved.where(revisit).select("g", "n", F.lit("cycle").alias("status"), *no_root, "chain"))
+        frontier = moved.where(~revisit).select(
+            "g", "n", F.col("p_next").alias("p"), F.concat(F.col("chain"), F.array(F.col("p"))).alias("chain")
         )
-        frontier = moved.join(seen, ["g", "n", "a"], "left_anti")
         frontier = frontier.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else frontier.cache()
-        finished = done_ok.unionByName(orphans).unionByName(cycles)
-        ends = finished if ends is None else ends.unionByName(finished)
-        pairs = pairs.unionByName(frontier.select("g", "n", "a", "dist"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            pairs, ends = pairs.checkpoint(), ends.checkpoint()
         if frontier.isEmpty():
             break
+    ends = parts[0]
+    for part in parts[1:]:
+        ends = ends.unionByName(part)
+    # One row per node: small next to the items, and read by every later step.
+    ends = ends.checkpoint()
+    pairs = ends.select("g", "n", F.posexplode("chain").alias("dist", "a"))
     return pairs, ends

@@ -60,10 +60,10 @@ def unassigned_accounts(gl: DataFrame, fs_item_accounts: DataFrame) -> DataFrame
     balances = account_balances(gl).where(F.col("balance") != 0)
     ranges = _ranges(fs_item_accounts)
     covered = within_ranges(balances.select("racct"), "racct", ranges).select("versn", "racct").distinct()
-    versions = fs_item_accounts.select("versn").distinct()
-    if not is_small(versions, MAX_ITEMS_PER_VERSION):
+    listed = fs_item_accounts.select("versn").distinct().limit(MAX_ITEMS_PER_VERSION + 1).collect()
+    if len(listed) > MAX_ITEMS_PER_VERSION:
         raise ValueError("too many statement versions to expand per account")
-    names = sorted(r.versn for r in versions.collect())
+    names = sorted(r.versn for r in listed)
     if not names:
         return balances.select(F.lit(None).cast("string").alias("versn"), "racct",
                                F.col("balance").cast(DEC38)).limit(0)
@@ -134,18 +134,11 @@ from r a join r b on a.versn = b.versn and a.vonkt <= b.bilkt and b.vonkt <= a.b
 
 def fs_hierarchy_paths(fs_items: DataFrame) -> DataFrame:
     """Every item's status and, when its chain reaches a root, the root, depth and path."""
-    pairs, ends = ancestor_closure(fs_items)
-    paths = pairs.groupBy("g", "n").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("dist")).alias("k"), F.col("a").alias("a")))),
-                    lambda x: x["a"]).alias("path")
-    )
-    return (
-        ends.join(paths, ["g", "n"], "left")
-        .select(
-            F.col("g").alias("versn"), F.col("n").alias("ergsl"), "status", "root",
-            F.col("depth").cast("int").alias("depth"),
-            F.when(F.col("status") == "ok", F.col("path")).alias("path"),
-        )
+    _, ends = ancestor_closure(fs_items)
+    return ends.select(
+        F.col("g").alias("versn"), F.col("n").alias("ergsl"), "status", "root",
+        F.col("depth").cast("int").alias("depth"),
+        F.when(F.col("status") == "ok", F.reverse("chain")).alias("path"),
     )
 
 
@@ -210,10 +203,10 @@ def _version_items(fs_items: DataFrame, version: str, extra_filter=None) -> list
     items = fs_items.where(F.col("versn") == version)
     if extra_filter is not None:
         items = items.where(extra_filter)
-    items = items.select("ergsl").distinct()
-    if not is_small(items, MAX_ITEMS_PER_VERSION):
+    listed = items.select("ergsl").distinct().limit(MAX_ITEMS_PER_VERSION + 1).collect()
+    if len(listed) > MAX_ITEMS_PER_VERSION:
         raise ValueError(f"statement version {version} has too many items to expand per company")
-    return sorted(r.ergsl for r in items.collect())
+    return sorted(r.ergsl for r in listed)
 
 
 def _taken(values: DataFrame, key: str, ranges: DataFrame) -> DataFrame:
