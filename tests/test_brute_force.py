@@ -104,3 +104,30 @@ def test_version_history_of_a_hot_line_split_over_partitions(spark):
     assert got == want
     slices = receivable_version_history(df, partitions=8)
     assert slices.where(F.col("belnr") == "0000000001").count() == 600
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_staging_key_collisions(spark, data_dir, folder):
+    import json
+
+    root = os.path.join(data_dir, folder)
+    _, catalog = table_rows(root, "table_catalog")
+    want = {}
+    for domain, table, pk, _ in catalog:
+        keys = list(pk or [])
+        if len(keys) < 2:
+            continue
+        cols, rows = table_rows(root, table)
+        lower = {c.lower(): i for i, c in enumerate(cols)}
+        tuples = defaultdict(Counter)
+        for r in rows:
+            t = tuple(r[lower[k.lower()]] for k in keys)
+            cid = concat_key(t)
+            if cid is not None:
+                tuples[cid][json.dumps(list(t), separators=(",", ":"), ensure_ascii=False)] += 1
+        for cid, counts in tuples.items():
+            if len(counts) > 1:
+                want[(domain, table, cid)] = (len(counts), sum(counts.values()))
+    got = {(r.domain, r.table_name, r.ID_stg): (r.tuples, r.rows)
+           for r in staging.run_staging_key_collisions(spark, root).collect()}
+    assert got == want
