@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.operators.sizing import is_small
+from lakestage.session import shared_root
 
 CHECKPOINT_EVERY = 8
 
@@ -38,6 +39,7 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
       status ``ok`` (root reached; ``root`` and ``depth`` set), ``orphan`` or
       ``cycle``; ``chain`` lists the nodes passed, from ``n`` upwards.
     """
+    shared_root(items.sparkSession)  # checkpoints below need the shared checkpoint folder
     nodes = _nodes(items, group, node, parent).cache()
     links = nodes.select("g", F.col("n").alias("p"), F.col("p").alias("p_next"), F.lit(True).alias("found"))
     if is_small(nodes):
