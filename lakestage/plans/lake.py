@@ -19,7 +19,6 @@ from lakestage.sinks.manifest import read_from_manifest, read_manifest, write_ma
 from lakestage.sinks.overwrite import overwrite
 from lakestage.sinks.upsert import append_changed_since, read_partitioned, upsert_partitioned
 from lakestage.sinks.vacuum import vacuum
-from lakestage.sinks.versioned import VersionedTable
 from lakestage.sources.lake import LakeZone
 
 DEC23 = "decimal(23,2)"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.functions.ledger import HSL_ALL, HSL_PERIODS, TSL_ALL, actual_leading, hsl_movement, hsl_total, unit_code
+from lakestage.functions.ledger import HSL_ALL, TSL_ALL, actual_leading, hsl_movement, hsl_total, unit_code
 from lakestage.operators.keys import with_staging_key
 from lakestage.operators.sizing import broadcast_if_small
 from lakestage.plans.tables import load
