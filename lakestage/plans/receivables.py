@@ -21,7 +21,6 @@ from lakestage.operators.sizing import broadcast_if_small
 from lakestage.plans.tables import load
 
 DEC38 = "decimal(38,2)"
-DEC23 = "decimal(23,2)"
 
 
 def current_items(items: DataFrame, columns: list[str] | None = None) -> DataFrame:
