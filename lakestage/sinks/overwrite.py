@@ -23,11 +23,13 @@ before reading it; such a request is refused before anything is touched.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.sinks.paths import hadoop_fs, qualify
+from lakestage.sinks.paths import hadoop_fs, normalize_plain, qualify
 
 
 class OverlapError(ValueError):
@@ -38,7 +40,8 @@ def guard_overlap(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Refuse when ``path`` contains, or lies inside, a file that ``df`` reads."""
     target = qualify(spark, path)
     for f in df.inputFiles():
-        source = qualify(spark, f)
+        # Input files come fully qualified and URL-encoded; decode them without a JVM call per file.
+        source = normalize_plain(unquote(f.replace("+", "%2B"))).rstrip("/")
         if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
             raise OverlapError(f"refusing to overwrite {path}: the data is read from {f}")
 
@@ -49,7 +52,7 @@ def _existing_columns(spark: SparkSession, path: str, fmt: str) -> list[tuple[st
         return []
     try:
         schema = spark.read.format(fmt).load(path).schema
-    except Exception:
+    except AnalysisException:  # a folder without readable data files has no columns to keep
         return []
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
