@@ -182,3 +182,17 @@ def test_delta_branch_reports_missing_connector(spark, folder):
         pytest.skip("the Delta connector is installed; its own tests cover it")
     with pytest.raises(RuntimeError):
         delta_vacuum(spark, folder)
+
+
+def test_file_layout_matches_the_folders(spark, folder):
+    from lakestage.sinks.manifest import file_layout
+
+    df = spark.createDataFrame([(i, "a b" if i % 2 else "x") for i in range(40)], "id int, p string").repartition(3)
+    overwrite(df, folder, partition_by=["p"])
+    want = {}
+    for f in data_files(folder):
+        rel = os.path.relpath(os.path.dirname(f), folder)
+        files, size = want.get(rel, (0, 0))
+        want[rel] = (files + 1, size + os.path.getsize(f))
+    got = {r.partition: (r.files, r.bytes) for r in file_layout(spark, folder).collect()}
+    assert got == want
