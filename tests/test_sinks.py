@@ -196,3 +196,12 @@ def test_file_layout_matches_the_folders(spark, folder):
         want[rel] = (files + 1, size + os.path.getsize(f))
     got = {r.partition: (r.files, r.bytes) for r in file_layout(spark, folder).collect()}
     assert got == want
+
+
+def test_vacuum_can_delete_through_hadoop_from_the_driver(spark, folder):
+    overwrite(spark.range(3), f"{folder}/run-1")
+    overwrite(spark.range(10, 12), f"{folder}/run-2")
+    write_manifest(spark, f"{folder}/run-2", target=folder)
+    stale = len(data_files(f"{folder}/run-1"))
+    assert vacuum(spark, folder, delete_on="driver") == stale
+    assert data_files(f"{folder}/run-1") == [] and len(data_files(f"{folder}/run-2")) >= 1
