@@ -69,3 +69,21 @@ class JdbcSource:
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """Have the database run ``sql`` and return only its result."""
         return self._reader(spark).option("query", sql).load()
+
+    def extract_parallel(self, spark: SparkSession, table: str, column: str, num_partitions: int) -> DataFrame:
+        """Read a whole table over ``num_partitions`` connections split on a numeric ``column``.
+
+        The bounds come from the database itself (``min``/``max`` pushed down as
+        one small query); rows outside them, and rows with a null ``column``,
+        still land in the first or last partition, so nothing is filtered.
+        """
+        bounds = self.query(
+            spark, f"select min({column}) as lo, max({column}) as hi from {self.qualified(table)}"
+        ).first()
+        if bounds is None or bounds[0] is None:
+            return self.extract(spark, table)
+        lo, hi = int(bounds[0]), int(bounds[1])
+        if hi <= lo or num_partitions <= 1:
+            return self.extract(spark, table)
+        return self.extract(spark, table, partition_column=column, lower_bound=lo, upper_bound=hi,
+                            num_partitions=num_partitions)
