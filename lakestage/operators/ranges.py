@@ -1,25 +1,50 @@
 """Assigning keys to the ranges that contain them (account ranges of statement items).
 
 A range ``[lo, hi]`` holds a key when ``lo <= key <= hi`` as text; inverted
-ranges (``lo > hi``) hold nothing. Range tables are small dimension tables, so
-after a measured row count the ranges are broadcast and every task checks its
-own keys against them, with no shuffle of the key side. A range table too
-large to broadcast is joined by buckets instead: keys and ranges are split on
-a fixed-length numeric prefix, each range listed under every prefix it spans,
-so the join is an equi-join on ``(equi keys, prefix)`` followed by the exact
-bounds check.
+ranges (``lo > hi``) hold nothing. The join is an equi-join on a bucket: the
+first ``PREFIX_DIGITS`` characters of the key read as a number. Every range is
+listed under each bucket its bounds span (ranges are compared as text, and for
+equal-length digit prefixes numeric and text order agree), so a key meets
+only the ranges that can hold it, and the exact bounds check runs on those
+pairs alone. Keys whose prefix is not all digits go to bucket -1, under which
+every range is also listed, so no key is missed.
+
+Range tables are small dimension tables: after a measured row count the
+bucketed ranges are broadcast and the keys are never shuffled. A range table
+too large for that is joined by a shuffle on the bucket, where adaptive
+execution splits buckets that hold very many keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.operators.sizing import DEFAULT_BROADCAST_ROWS, is_small
 
 PREFIX_DIGITS = 4
+_OTHER = -1
+
+
+def _prefix_is_number(prefix: Column) -> Column:
+    return prefix.rlike(f"^[0-9]{{{PREFIX_DIGITS}}}$")
+
+
+def buckets_spanned(lo: Column, hi: Column) -> Column:
+    """The numeric buckets whose prefix lies between the bounds' prefixes, plus the catch-all bucket."""
+    lo_p, hi_p = F.substring(lo, 1, PREFIX_DIGITS), F.substring(hi, 1, PREFIX_DIGITS)
+    numeric = F.sequence(lo_p.cast("int"), hi_p.cast("int"))
+    every = F.sequence(F.lit(0), F.lit(10**PREFIX_DIGITS - 1))
+    by_text = F.filter(every, lambda b: F.lpad(b.cast("string"), PREFIX_DIGITS, "0").between(lo_p, hi_p))
+    spanned = F.when(_prefix_is_number(lo_p) & _prefix_is_number(hi_p), numeric).otherwise(by_text)
+    return F.array_union(spanned, F.array(F.lit(_OTHER)))
+
+
+def key_bucket(key: Column) -> Column:
+    prefix = F.substring(key, 1, PREFIX_DIGITS)
+    return F.when(_prefix_is_number(prefix), prefix.cast("int")).otherwise(F.lit(_OTHER))
 
 
 def within_ranges(
@@ -37,26 +62,12 @@ def within_ranges(
     equal (for example the chart of accounts). Output columns are those of
     both inputs; name them apart beforehand.
     """
-    valid = ranges.where(F.col(lo) <= F.col(hi))
-    inside = (F.col(key) >= F.col(lo)) & (F.col(key) <= F.col(hi))
-    equal = [F.col(k) == F.col(r) for k, r in equi]
-    if is_small(valid, max_broadcast_rows):
-        cond = inside
-        for e in equal:
-            cond = cond & e
-        return keys.join(F.broadcast(valid), cond, "inner")
-    digits = f"^[0-9]{{{PREFIX_DIGITS},}}"
-    ranges_b = valid.where(F.col(lo).rlike(digits) & F.col(hi).rlike(digits)).withColumn(
-        "__bucket",
-        F.explode(
-            F.sequence(
-                F.substring(F.col(lo), 1, PREFIX_DIGITS).cast("int"),
-                F.substring(F.col(hi), 1, PREFIX_DIGITS).cast("int"),
-            )
-        ),
+    bucketed = ranges.where(F.col(lo) <= F.col(hi)).withColumn(
+        "__bucket", F.explode(buckets_spanned(F.col(lo), F.col(hi)))
     )
-    keys_b = keys.withColumn("__kbucket", F.substring(F.col(key), 1, PREFIX_DIGITS).cast("int"))
-    cond = (F.col("__kbucket") == F.col("__bucket")) & inside
-    for e in equal:
-        cond = cond & e
-    return keys_b.join(ranges_b, cond, "inner").drop("__bucket", "__kbucket")
+    keyed = keys.withColumn("__kbucket", key_bucket(F.col(key)))
+    cond = (F.col("__kbucket") == F.col("__bucket")) & (F.col(key) >= F.col(lo)) & (F.col(key) <= F.col(hi))
+    for k, r in equi:
+        cond = cond & (F.col(k) == F.col(r))
+    side = F.broadcast(bucketed) if is_small(bucketed, max_broadcast_rows) else bucketed
+    return keyed.join(side, cond, "inner").drop("__bucket", "__kbucket")

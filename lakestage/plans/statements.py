@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakestage.functions.ledger import actual_leading, hsl_movement, hsl_total
 from lakestage.functions.text import clean_text, trim_ws
 from lakestage.operators.hierarchy import ancestor_closure
-from lakestage.operators.ranges import within_ranges
+from lakestage.operators.ranges import buckets_spanned, key_bucket, within_ranges
 from lakestage.operators.sizing import broadcast_if_small, is_small
 from lakestage.plans.tables import load
 
@@ -88,39 +88,37 @@ where b.balance <> 0 and not exists (
 def overlapping_account_ranges(fs_item_accounts: DataFrame) -> DataFrame:
     """Pairs of valid ranges of one version that overlap and feed the same balance side.
 
-    The range table is joined with itself on the version, one side broadcast
-    after a size check; a table too large for that is bucketed by account
-    prefix, each range listed under every prefix it spans, and the candidate
-    pairs are deduplicated.
+    Of two overlapping ranges, the one that starts later starts inside the
+    other. So each range's start is matched, by its account-prefix bucket,
+    only against the ranges whose bucketed span covers that bucket (see
+    ``operators.ranges``), and the exact overlap test runs on those
+    candidates; the bucketed spans are broadcast after a size check.
     """
     valid = fs_item_accounts.where(F.col("vonkt") <= F.col("bilkt")).select(
         "versn", "ergsl", "vonkt", "bilkt", (F.col("soll") == "X").alias("s"), (F.col("haben") == "X").alias("h")
     ).distinct()
-    a = valid.select(*[F.col(c).alias(f"{c}_a") for c in valid.columns])
-    b = valid.select(*[F.col(c).alias(f"{c}_b") for c in valid.columns])
-    overlap = (
+    spans = valid.select(
+        *[F.col(c).alias(f"{c}_a") for c in valid.columns],
+        F.explode(buckets_spanned(F.col("vonkt"), F.col("bilkt"))).alias("bucket"),
+    )
+    starts = valid.select(*[F.col(c).alias(f"{c}_b") for c in valid.columns], key_bucket(F.col("vonkt")).alias("bucket"))
+    inside = (
         (F.col("versn_a") == F.col("versn_b"))
-        & (F.col("vonkt_a") <= F.col("bilkt_b"))
+        & (F.col("vonkt_a") <= F.col("vonkt_b"))
         & (F.col("vonkt_b") <= F.col("bilkt_a"))
         & ((F.col("s_a") & F.col("s_b")) | (F.col("h_a") & F.col("h_b")))
-        & (F.struct("ergsl_a", "vonkt_a") < F.struct("ergsl_b", "vonkt_b"))
+        & ~((F.col("ergsl_a") == F.col("ergsl_b")) & (F.col("vonkt_a") == F.col("vonkt_b")))
     )
-    if is_small(valid):
-        pairs = a.join(F.broadcast(b), overlap, "inner")
-    else:
-        prefix = 4
-
-        def span(lo, hi):
-            return F.explode(F.sequence(F.substring(lo, 1, prefix).cast("int"), F.substring(hi, 1, prefix).cast("int")))
-
-        pairs = (
-            a.withColumn("bk", span(F.col("vonkt_a"), F.col("bilkt_a")))
-            .join(b.withColumn("bk", span(F.col("vonkt_b"), F.col("bilkt_b"))), ["bk"], "inner")
-            .where(overlap)
-            .drop("bk")
-            .distinct()
-        )
-    return pairs.select(F.col("versn_a").alias("versn"), "ergsl_a", "vonkt_a", "ergsl_b", "vonkt_b")
+    side = F.broadcast(spans) if is_small(spans) else spans
+    pairs = starts.join(side, ["bucket"], "inner").where(inside)
+    first = F.struct("ergsl_a", "vonkt_a") < F.struct("ergsl_b", "vonkt_b")
+    return pairs.select(
+        F.col("versn_a").alias("versn"),
+        F.when(first, F.col("ergsl_a")).otherwise(F.col("ergsl_b")).alias("ergsl_a"),
+        F.when(first, F.col("vonkt_a")).otherwise(F.col("vonkt_b")).alias("vonkt_a"),
+        F.when(first, F.col("ergsl_b")).otherwise(F.col("ergsl_a")).alias("ergsl_b"),
+        F.when(first, F.col("vonkt_b")).otherwise(F.col("vonkt_a")).alias("vonkt_b"),
+    ).distinct()
 
 
 OVERLAPPING_ACCOUNT_RANGES_SQL = """

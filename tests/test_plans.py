@@ -61,3 +61,18 @@ def test_partition_filters_prune_partitions(spark, sf, tmp_path):
 
     read = {r.f for r in df.select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
     assert read and all("gjahr=2026" in f for f in read)
+
+
+def _read_only_jobs():
+    from lakestage.plans import ledger, receivables, reconciliation, statements
+
+    for module in (ledger, receivables, reconciliation, statements):
+        for name in sorted(dir(module)):
+            if name.startswith("run_"):
+                yield getattr(module, name)
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, sf):
+    for job in _read_only_jobs():
+        text = formatted(job(spark, sf))
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
