@@ -47,6 +47,7 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
     frontier = nodes.select("g", "n", "p", F.array(F.col("n")).alias("chain"))
     no_root = (F.lit(None).cast("string").alias("root"), F.lit(None).cast("int").alias("depth"))
     parts = []
+    cached = [nodes]
     round_no = 0
     while True:
         round_no += 1
@@ -62,7 +63,11 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
         frontier = moved.where(~revisit).select(
             "g", "n", F.col("p_next").alias("p"), F.concat(F.col("chain"), F.array(F.col("p"))).alias("chain")
         )
-        frontier = frontier.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else frontier.cache()
+        if round_no % CHECKPOINT_EVERY == 0:
+            frontier = frontier.checkpoint()
+        else:
+            frontier = frontier.cache()
+            cached.append(frontier)
         if frontier.isEmpty():
             break
     ends = parts[0]
@@ -70,5 +75,7 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
         ends = ends.unionByName(part)
     # One row per node: small next to the items, and read by every later step.
     ends = ends.checkpoint()
+    for df in cached:  # the checkpointed result no longer reads them
+        df.unpersist()
     pairs = ends.select("g", "n", F.posexplode("chain").alias("dist", "a"))
     return pairs, ends
