@@ -54,3 +54,12 @@ def test_file_source_reads_with_declared_schema(spark, tmp_path):
     back = src.scan(spark, "t", schema=spark.createDataFrame([], "code string, id bigint").schema)
     assert back.columns == ["code", "id"] and back.first().code == "007"
     assert src.exists(spark, "t") and not src.exists(spark, "missing")
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny, tmp_path, capsys):
+    from lakestage.__main__ import jobs, main
+
+    assert {"trial_balance", "reconcile_receivables_with_lake", "stage_domain_tables"} <= set(jobs())
+    out = str(tmp_path / "tb")
+    assert main(["trial_balance", tiny, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs()["trial_balance"](spark, tiny).count()
