@@ -35,6 +35,11 @@ class JdbcSource:
             reader = reader.option(key, value)
         return reader
 
+    def quote(self, spark: SparkSession, identifier: str) -> str:
+        """Quote an identifier the way the database's Spark JDBC dialect does."""
+        dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return str(dialect.quoteIdentifier(identifier))
+
     def qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table
 
@@ -77,9 +82,9 @@ class JdbcSource:
         one small query); rows outside them, and rows with a null ``column``,
         still land in the first or last partition, so nothing is filtered.
         """
-        bounds = self.query(
-            spark, f"select min({column}) as lo, max({column}) as hi from {self.qualified(table)}"
-        ).first()
+        col = self.quote(spark, column)
+        name = ".".join(self.quote(spark, part) for part in self.qualified(table).split("."))
+        bounds = self.query(spark, f"select min({col}) as lo, max({col}) as hi from {name}").first()
         if bounds is None or bounds[0] is None:
             return self.extract(spark, table)
         lo, hi = int(bounds[0]), int(bounds[1])

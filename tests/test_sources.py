@@ -63,3 +63,8 @@ def test_command_line_lists_and_runs_jobs(spark, tiny, tmp_path, capsys):
     out = str(tmp_path / "tb")
     assert main(["trial_balance", tiny, "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs()["trial_balance"](spark, tiny).count()
+
+
+def test_jdbc_identifiers_are_quoted_by_dialect(spark):
+    assert JdbcSource("jdbc:postgresql://h/db").quote(spark, "a b") == '"a b"'
+    assert JdbcSource("jdbc:mysql://h/db").quote(spark, "a b") == "`a b`"
