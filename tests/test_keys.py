@@ -123,3 +123,21 @@ def test_overlapping_ranges_match_all_pairs(spark):
                 if (a[4] == "X" and b[4] == "X") or (a[5] == "X" and b[5] == "X"):
                     want.add((a[0], a[1], a[2], b[1], b[2]))
     assert got == sorted(want)
+
+
+def test_stage_domain_with_a_partitioned_table(spark, tiny, tmp_path):
+    import os
+
+    from lakestage.plans.staging import stage_domain
+    from lakestage.sinks.manifest import read_from_manifest
+
+    catalog = spark.read.parquet(os.path.join(tiny, "table_catalog.parquet"))
+
+    def read(name):
+        return spark.read.parquet(os.path.join(tiny, f"{name}.parquet"))
+
+    staged = stage_domain(spark, catalog, "contas_a_receber", read, str(tmp_path / "lake"),
+                          partitions={"receivable_items": ["gjahr"]})
+    items = {t.table_name: t for t in staged}["receivable_items"]
+    assert sorted(d for d in os.listdir(items.path) if d.startswith("gjahr=")) == ["gjahr=2024", "gjahr=2025", "gjahr=2026"]
+    assert read_from_manifest(spark, items.path).count() == read("receivable_items").count()
