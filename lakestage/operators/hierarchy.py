@@ -51,30 +51,35 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
     round_no = 0
     while True:
         round_no += 1
-        parts.append(frontier.where(F.col("p").isNull()).select(
+        # One join per round; its result is kept so this round's finished chains and the next
+        # round's open chains are both read from it rather than recomputed.
+        step = frontier.join(links, ["g", "p"], "left")
+        step = step.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else step.cache()
+        cached.append(step)
+        parts.append(step.where(F.col("p").isNull()).select(
             "g", "n", F.lit("ok").alias("status"), F.element_at("chain", -1).alias("root"),
             (F.size("chain") - 1).alias("depth"), "chain",
         ))
-        step = frontier.where(F.col("p").isNotNull()).join(links, ["g", "p"], "left")
-        parts.append(step.where(F.col("found").isNull()).select("g", "n", F.lit("orphan").alias("status"), *no_root, "chain"))
+        linked = F.col("p").isNotNull()
+        parts.append(step.where(linked & F.col("found").isNull()).select(
+            "g", "n", F.lit("orphan").alias("status"), *no_root, "chain"))
         revisit = F.array_contains(F.col("chain"), F.col("p"))
-        moved = step.where(F.col("found"))
+        moved = step.where(linked & F.col("found"))
         parts.append(moved.where(revisit).select("g", "n", F.lit("cycle").alias("status"), *no_root, "chain"))
         frontier = moved.where(~revisit).select(
             "g", "n", F.col("p_next").alias("p"), F.concat(F.col("chain"), F.array(F.col("p"))).alias("chain")
         )
-        if round_no % CHECKPOINT_EVERY == 0:
-            frontier = frontier.checkpoint()
-        else:
-            frontier = frontier.cache()
-            cached.append(frontier)
         if frontier.isEmpty():
             break
     ends = parts[0]
     for part in parts[1:]:
         ends = ends.unionByName(part)
-    # One row per node: small next to the items, and read by every later step.
-    ends = ends.checkpoint()
+    # One row per node: small next to the items, and read by every later step. Persisted first so
+    # that writing the checkpoint does not compute it a second time.
+    ends = ends.persist()
+    checkpointed = ends.checkpoint()
+    ends.unpersist()
+    ends = checkpointed
     for df in cached:  # the checkpointed result no longer reads them
         df.unpersist()
     pairs = ends.select("g", "n", F.posexplode("chain").alias("dist", "a"))
