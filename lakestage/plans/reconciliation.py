@@ -252,3 +252,50 @@ def run_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sampled_missing_rate(spark: SparkSession, root: str) -> DataFrame:
     return sampled_missing_rate(*_load_pair(spark, root))
+
+
+RECONCILE_COLUMN_DIFF_BY_KEY_SQL = f"""
+with s as (select distinct * from ({KEYED_SOURCE_SQL})),
+     t as (select distinct * from lake_receivable_items),
+     marked as (
+  select ID_stg, mandt, bukrs, kunnr, belnr, gjahr, buzei, budat, bldat, cpudt, zfbdt, zbd1t, shkzg, dmbtr, wrbtr, waers, hkont, gsber, xblnr, sgtxt, augdt, augbl, changed_at,
+         max(in_s) as s_side, max(in_t) as t_side
+  from (select *, 1 as in_s, 0 as in_t from s union all select *, 0, 1 from t)
+  group by ID_stg, mandt, bukrs, kunnr, belnr, gjahr, buzei, budat, bldat, cpudt, zfbdt, zbd1t, shkzg, dmbtr, wrbtr, waers, hkont, gsber, xblnr, sgtxt, augdt, augbl, changed_at
+),
+per as (
+  select ID_stg, changed_at,
+         sum(s_side) as n_s, sum(t_side) as n_t, sum(s_side * t_side) as n_both,
+         any_value(marked) filter (where s_side = 1 and t_side = 0) as s_row,
+         any_value(marked) filter (where t_side = 1 and s_side = 0) as t_row
+  from marked group by ID_stg, changed_at
+)
+select ID_stg, changed_at,
+       case when n_t = 0 then 'missing_in_lake' when n_s = 0 then 'extra_in_lake'
+            when n_s = 1 and n_t = 1 then 'changed' else 'ambiguous' end as status,
+       case when n_s = 1 and n_t = 1 and n_t > 0 and n_s > 0 then list_filter([
+           case when s_row.ID_stg is distinct from t_row.ID_stg then 'ID_stg' end,
+           case when s_row.mandt is distinct from t_row.mandt then 'mandt' end,
+           case when s_row.bukrs is distinct from t_row.bukrs then 'bukrs' end,
+           case when s_row.kunnr is distinct from t_row.kunnr then 'kunnr' end,
+           case when s_row.belnr is distinct from t_row.belnr then 'belnr' end,
+           case when s_row.gjahr is distinct from t_row.gjahr then 'gjahr' end,
+           case when s_row.buzei is distinct from t_row.buzei then 'buzei' end,
+           case when s_row.budat is distinct from t_row.budat then 'budat' end,
+           case when s_row.bldat is distinct from t_row.bldat then 'bldat' end,
+           case when s_row.cpudt is distinct from t_row.cpudt then 'cpudt' end,
+           case when s_row.zfbdt is distinct from t_row.zfbdt then 'zfbdt' end,
+           case when s_row.zbd1t is distinct from t_row.zbd1t then 'zbd1t' end,
+           case when s_row.shkzg is distinct from t_row.shkzg then 'shkzg' end,
+           case when s_row.dmbtr is distinct from t_row.dmbtr then 'dmbtr' end,
+           case when s_row.wrbtr is distinct from t_row.wrbtr then 'wrbtr' end,
+           case when s_row.waers is distinct from t_row.waers then 'waers' end,
+           case when s_row.hkont is distinct from t_row.hkont then 'hkont' end,
+           case when s_row.gsber is distinct from t_row.gsber then 'gsber' end,
+           case when s_row.xblnr is distinct from t_row.xblnr then 'xblnr' end,
+           case when s_row.sgtxt is distinct from t_row.sgtxt then 'sgtxt' end,
+           case when s_row.augdt is distinct from t_row.augdt then 'augdt' end,
+           case when s_row.augbl is distinct from t_row.augbl then 'augbl' end,
+           case when s_row.changed_at is distinct from t_row.changed_at then 'changed_at' end], lambda x: x is not null) else []::varchar[] end as changed_columns
+from per where not (n_s = n_both and n_t = n_both)
+"""

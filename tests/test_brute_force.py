@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from lakestage.plans import receivables, staging
+from lakestage.plans import receivables, reconciliation, staging
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -131,3 +131,60 @@ def test_staging_key_collisions(spark, data_dir, folder):
     got = {(r.domain, r.table_name, r.ID_stg): (r.tuples, r.rows)
            for r in staging.run_staging_key_collisions(spark, root).collect()}
     assert got == want
+
+
+def _spark_type(arrow_type):
+    import pyarrow as pa
+
+    if pa.types.is_string(arrow_type) or pa.types.is_large_string(arrow_type):
+        return "string"
+    if pa.types.is_int32(arrow_type):
+        return "int"
+    if pa.types.is_int64(arrow_type):
+        return "bigint"
+    if pa.types.is_date32(arrow_type):
+        return "date"
+    if pa.types.is_timestamp(arrow_type):
+        return "timestamp_ntz"
+    if pa.types.is_decimal(arrow_type):
+        return f"decimal({arrow_type.precision},{arrow_type.scale})"
+    return str(arrow_type)
+
+
+def test_schema_drift_report(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    src = pq.read_schema(os.path.join(root, "receivable_items.parquet"))
+    lake = pq.read_schema(os.path.join(root, "lake_receivable_items.parquet"))
+    s = {f.name.lower(): (f.name, _spark_type(f.type), i + 1) for i, f in enumerate(src)}
+    t = {f.name.lower(): (f.name, _spark_type(f.type), i + 1) for i, f in enumerate(lake)}
+    want = {}
+    for k in set(s) | set(t):
+        a, b = s.get(k), t.get(k)
+        status = "lake_only" if a is None else "source_only" if b is None else "same" if a[1] == b[1] else "type_differs"
+        want[(a or b)[0]] = (a and a[1], b and b[1], a and a[2], b and b[2], status)
+    got = {r.column_name: tuple(r)[1:] for r in reconciliation.run_schema_drift_report(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_validation(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    _, catalog = table_rows(root, "table_catalog")
+    got = {(r.domain, r.table_name): tuple(r)[2:] for r in staging.run_catalog_validation(spark, root).collect()}
+    for domain, table, pk, _ in catalog:
+        path = os.path.join(root, f"{table}.parquet")
+        exists = os.path.exists(path)
+        names = {n.lower() for n in pq.read_schema(path).names} if exists else set()
+        missing = [k for k in (pk or []) if k.lower() not in names] if exists else []
+        assert got[(domain, table)] == (exists, pk is not None, missing, exists and not missing)
+
+
+def test_publish_receivables_partitioned(spark, data_dir):
+    from lakestage.plans import lake
+
+    root = os.path.join(data_dir, "sf0.01")
+    cols, rows = table_rows(root, "receivable_items")
+    want = Counter(r[cols.index("gjahr")] for r in rows)
+    got = {r.gjahr: (r.n, r.files) for r in lake.run_publish_receivables_partitioned(spark, root).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(want)
+    assert all(files >= 1 for _, files in got.values())
