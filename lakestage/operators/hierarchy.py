@@ -1,15 +1,19 @@
 """Parent-link trees (statement item hierarchies).
 
 Items are ``(group, node, parent)`` rows; a null parent marks a root and links
-never cross groups. ``ancestor_closure`` walks every node's chain of parents
-one level per round. Each open chain carries the nodes it has passed as an
-array, so a round is a single join of the open chains with the parent links
-(broadcast when the item table is measured small) and a revisit is seen with
-``array_contains``. The number of rounds is the depth of the deepest chain; the
-work per round is proportional to the chains still open. A chain ends at a
-root (``ok``), at a parent missing from its group (``orphan``) or on reaching a
-node it already passed (``cycle``). Lineage is cut every few rounds by a
-reliable checkpoint, so deep trees do not grow an unbounded plan.
+never cross groups. ``ancestor_closure`` resolves every node's chain of
+ancestors by pointer doubling: each node keeps the chain of nodes it has
+covered and the next node ``t`` after it. In a round every open node looks
+up ``t``'s own state and appends ``t``'s chain, so covered lengths double and
+the number of rounds grows with the logarithm of the deepest chain, not with
+its depth. A chain ends at a root (``ok``), at a parent missing from its
+group (``orphan``), or in a cycle (``cycle``): when the appended chain shares
+a node with its own, or when ``t`` itself leads into one; the chain then
+holds every node reachable from the start. Each round is one join of the
+open nodes with the current states (broadcast when the items are measured
+small); each round's state is checkpointed to the shared checkpoint folder,
+because it reads the previous state twice and its plan would otherwise
+double with every round.
 """
 
 from __future__ import annotations
@@ -20,9 +24,6 @@ from pyspark.sql import functions as F
 from lakestage.operators.sizing import is_small
 from lakestage.session import shared_root
 
-CHECKPOINT_EVERY = 8
-
-
 def _nodes(items: DataFrame, group: str, node: str, parent: str) -> DataFrame:
     # One link per node; if a node were listed twice its greatest parent is used.
     return items.groupBy(F.col(group).alias("g"), F.col(node).alias("n")).agg(F.max(parent).alias("p"))
@@ -33,54 +34,52 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
 
     Returns ``(pairs, ends)``:
 
-    * ``pairs``: ``g, n, a, dist`` -- node ``n`` reaches ancestor ``a`` (itself
-      at distance 0) by following ``dist`` links; each ancestor appears once.
+    * ``pairs``: ``g, n, a, dist`` -- node ``n`` reaches ``a`` (itself at
+      distance 0); for chains that reach a root ``dist`` is the number of
+      links followed. Each reachable node appears once.
     * ``ends``: one row per node, ``g, n, status, root, depth, chain`` with
       status ``ok`` (root reached; ``root`` and ``depth`` set), ``orphan`` or
-      ``cycle``; ``chain`` lists the nodes passed, from ``n`` upwards.
+      ``cycle``; ``chain`` lists the nodes passed from ``n`` upwards (for a
+      cycle, every node reachable from ``n``).
     """
-    shared_root(items.sparkSession)  # checkpoints below need the shared checkpoint folder
+    spark = items.sparkSession
+    shared_root(spark)  # checkpoints below need the shared checkpoint folder
     nodes = _nodes(items, group, node, parent).cache()
-    links = nodes.select("g", F.col("n").alias("p"), F.col("p").alias("p_next"), F.lit(True).alias("found"))
-    if is_small(nodes):
-        links = F.broadcast(links)
-    frontier = nodes.select("g", "n", "p", F.array(F.col("n")).alias("chain"))
-    no_root = (F.lit(None).cast("string").alias("root"), F.lit(None).cast("int").alias("depth"))
-    parts = []
-    cached = [nodes]
-    round_no = 0
-    while True:
-        round_no += 1
-        # One join per round; its result is kept so this round's finished chains and the next
-        # round's open chains are both read from it rather than recomputed.
-        step = frontier.join(links, ["g", "p"], "left")
-        step = step.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else step.cache()
-        cached.append(step)
-        parts.append(step.where(F.col("p").isNull()).select(
-            "g", "n", F.lit("ok").alias("status"), F.element_at("chain", -1).alias("root"),
-            (F.size("chain") - 1).alias("depth"), "chain",
-        ))
-        linked = F.col("p").isNotNull()
-        parts.append(step.where(linked & F.col("found").isNull()).select(
-            "g", "n", F.lit("orphan").alias("status"), *no_root, "chain"))
-        revisit = F.array_contains(F.col("chain"), F.col("p"))
-        moved = step.where(linked & F.col("found"))
-        parts.append(moved.where(revisit).select("g", "n", F.lit("cycle").alias("status"), *no_root, "chain"))
-        frontier = moved.where(~revisit).select(
-            "g", "n", F.col("p_next").alias("p"), F.concat(F.col("chain"), F.array(F.col("p"))).alias("chain")
+    small = is_small(nodes)
+    present = nodes.select("g", F.col("n").alias("p"), F.lit(True).alias("found"))
+    state = nodes.join(F.broadcast(present) if small else present, ["g", "p"], "left").select(
+        "g", "n", F.array(F.col("n")).alias("chain"),
+        F.when(F.col("found"), F.col("p")).alias("t"),
+        F.when(F.col("p").isNull(), F.lit("ok")).when(F.col("found").isNull(), F.lit("orphan")).alias("status"),
+    ).cache()
+    cached = [nodes, state]
+    while not state.where(F.col("status").isNull()).isEmpty():
+        ahead = state.select("g", F.col("n").alias("t"), F.col("chain").alias("chain_t"),
+                             F.col("t").alias("t_next"), F.col("status").alias("status_t"))
+        stepped = state.where(F.col("status").isNull()).join(F.broadcast(ahead) if small else ahead, ["g", "t"])
+        revisit = F.arrays_overlap(F.col("chain"), F.col("chain_t"))
+        advanced = stepped.select(
+            "g", "n",
+            F.when(revisit, F.array_union("chain", "chain_t")).otherwise(F.concat("chain", "chain_t")).alias("chain"),
+            F.when(revisit, F.lit(None)).otherwise(F.col("t_next")).alias("t"),
+            F.when(revisit, F.lit("cycle")).otherwise(F.col("status_t")).alias("status"),
         )
-        if frontier.isEmpty():
-            break
-    ends = parts[0]
-    for part in parts[1:]:
-        ends = ends.unionByName(part)
-    # One row per node: small next to the items, and read by every later step. Persisted first so
-    # that writing the checkpoint does not compute it a second time.
-    ends = ends.persist()
+        # Every round reads the previous state twice (open nodes and their targets), so the plan
+        # would double each round; a reliable checkpoint per round keeps it flat. Persisting first
+        # lets the checkpoint write reuse the computed rows.
+        state = state.where(F.col("status").isNotNull()).unionByName(advanced).persist()
+        cached.append(state)
+        state = state.checkpoint()
+    ends = state.select(
+        "g", "n", "status",
+        F.when(F.col("status") == "ok", F.element_at("chain", -1)).alias("root"),
+        F.when(F.col("status") == "ok", F.size("chain") - 1).alias("depth"),
+        "chain",
+    ).persist()
+    # The result is one row per node; checkpointed so later steps do not depend on the rounds.
     checkpointed = ends.checkpoint()
     ends.unpersist()
-    ends = checkpointed
-    for df in cached:  # the checkpointed result no longer reads them
+    for df in cached:
         df.unpersist()
-    pairs = ends.select("g", "n", F.posexplode("chain").alias("dist", "a"))
-    return pairs, ends
+    pairs = checkpointed.select("g", "n", F.posexplode("chain").alias("dist", "a"))
+    return pairs, checkpointed

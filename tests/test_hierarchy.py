@@ -60,7 +60,7 @@ def test_closure_lists_each_ancestor_once(spark):
     assert sorted(per_node[("V", "z")]) == ["x", "y", "z"]
 
 
-def test_deep_chain_crosses_checkpoint_rounds(spark):
+def test_deep_chain_and_long_cycle(spark):
     depth = 20
     items = [("D", "n0", None)] + [("D", f"n{i}", f"n{i - 1}") for i in range(1, depth + 1)]
     items += [("D", f"c{i}", f"c{(i + 1) % 12}") for i in range(12)]
@@ -69,3 +69,12 @@ def test_deep_chain_crosses_checkpoint_rounds(spark):
     got = {(r.versn, r.ergsl): (r.status, r.root, r.depth, r.path) for r in fs_hierarchy_paths(df).collect()}
     assert got == brute(items)
     assert got[("D", f"n{depth}")][2] == depth
+
+
+def test_very_deep_chain_needs_few_rounds(spark):
+    depth = 400
+    items = [("V", "n0", None)] + [("V", f"n{i}", f"n{i - 1}") for i in range(1, depth + 1)]
+    df = spark.createDataFrame([(v, n, p, 0, 0) for v, n, p in items],
+                               "versn string, ergsl string, parent string, stufe int, seqno int")
+    got = {r.ergsl: (r.status, r.root, r.depth, len(r.path)) for r in fs_hierarchy_paths(df).collect()}
+    assert all(got[f"n{i}"] == ("ok", "n0", i, i + 1) for i in range(depth + 1))
