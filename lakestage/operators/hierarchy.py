@@ -56,7 +56,9 @@ def ancestor_closure(items: DataFrame, group: str = "versn", node: str = "ergsl"
     while not state.where(F.col("status").isNull()).isEmpty():
         ahead = state.select("g", F.col("n").alias("t"), F.col("chain").alias("chain_t"),
                              F.col("t").alias("t_next"), F.col("status").alias("status_t"))
-        stepped = state.where(F.col("status").isNull()).join(F.broadcast(ahead) if small else ahead, ["g", "t"])
+        # The states carry whole chains, so their size is not bounded by the node count; adaptive
+        # execution broadcasts them only when the shuffled size it measures is small.
+        stepped = state.where(F.col("status").isNull()).join(ahead, ["g", "t"])
         revisit = F.arrays_overlap(F.col("chain"), F.col("chain_t"))
         advanced = stepped.select(
             "g", "n",
