@@ -11,9 +11,9 @@ group (``orphan``), or in a cycle (``cycle``): when the appended chain shares
 a node with its own, or when ``t`` itself leads into one; the chain then
 holds every node reachable from the start. Each round is one join of the
 open nodes with the current states (left to adaptive execution, since the
-states carry whole chains); each round's state is checkpointed to the shared checkpoint folder,
-because it reads the previous state twice and its plan would otherwise
-double with every round.
+states carry whole chains); each round's state is checkpointed to the
+shared checkpoint folder, because it reads the previous state twice and its
+plan would otherwise double with every round.
 """
 
 from __future__ import annotations
