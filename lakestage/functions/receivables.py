@@ -24,3 +24,8 @@ def signed_amount(amount: str = "dmbtr", side: str = "shkzg") -> Column:
 
 def first_of_month(date_col: str) -> Column:
     return F.trunc(F.col(date_col), "month")
+
+
+def latest_version_order() -> list[Column]:
+    """Ordering of a line's versions, greatest last: change time, then a cleared version (non-null ``augdt``)."""
+    return [F.col("changed_at"), F.col("augdt").isNotNull()]

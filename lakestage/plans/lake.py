@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.functions.receivables import RECEIVABLE_KEY, has_full_key
+from lakestage.functions.receivables import RECEIVABLE_KEY, has_full_key, latest_version_order
 from lakestage.operators.keys import with_staging_key
 from lakestage.operators.reconcile import row_counts_by_side
 from lakestage.plans.receivables import split_valid
@@ -24,11 +24,6 @@ from lakestage.sources.lake import LakeZone
 DEC23 = "decimal(23,2)"
 
 
-def latest_order() -> list:
-    """Greatest change time first; a cleared version wins a tie."""
-    return [F.col("changed_at"), F.col("augdt").isNotNull()]
-
-
 def keyed_receivables(items: DataFrame) -> DataFrame:
     return with_staging_key(items, RECEIVABLE_KEY)
 
@@ -112,7 +107,7 @@ def upsert_latest(updates: DataFrame, target: str) -> DataFrame:
     """
     spark = updates.sparkSession
     keyed = keyed_receivables(updates.where(has_full_key()))
-    upsert_partitioned(spark, target, keyed, RECEIVABLE_KEY, latest_order(), "gjahr")
+    upsert_partitioned(spark, target, keyed, RECEIVABLE_KEY, latest_version_order(), "gjahr")
     return read_partitioned(spark, target, keyed.schema)
 
 
