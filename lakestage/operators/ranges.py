@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.operators.sizing import DEFAULT_BROADCAST_ROWS, is_small
+from lakestage.operators.sizing import is_small
 
 PREFIX_DIGITS = 4
 _OTHER = -1
@@ -54,7 +54,7 @@ def within_ranges(
     lo: str = "vonkt",
     hi: str = "bilkt",
     equi: Sequence[tuple[str, str]] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner join of ``keys`` with every range that holds ``key``.
 

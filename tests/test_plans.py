@@ -76,3 +76,15 @@ def test_no_nested_loop_or_cartesian_joins(spark, sf):
     for job in _read_only_jobs():
         text = formatted(job(spark, sf))
         assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
+
+
+def test_broadcast_bound_is_a_session_setting(spark, sf):
+    from lakestage.operators.sizing import is_small
+
+    units = spark.read.parquet(os.path.join(sf, "units.parquet"))
+    assert is_small(units)
+    spark.conf.set("spark.lakestage.broadcastRows", "10")
+    try:
+        assert not is_small(units)
+    finally:
+        spark.conf.unset("spark.lakestage.broadcastRows")
