@@ -202,6 +202,12 @@ def sampled_missing_rate(source: DataFrame, lake: DataFrame, fraction: float = 0
     keyed = keyed_source(source)
     if len(keyed.columns) != len(lake.columns):
         raise ValueError("source and lake differ in column count")
+    # Equal values of different types hash differently, so the lake's columns take the source's types
+    # (by position) before sampling; the comparison itself is positional anyway.
+    lake = lake.select(*[
+        F.col(f"`{t.name}`").cast(s.dataType).alias(t.name) if t.dataType != s.dataType else F.col(f"`{t.name}`")
+        for s, t in zip(keyed.schema.fields, lake.schema.fields)
+    ])
     buckets = 1_000_000
 
     def sample(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reconciliation: one-way source-minus-lake, two-way counts and per-key column differences."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakestage.operators.reconcile import column_diff_by_key, missing_rows, two_way_counts
 
@@ -72,3 +73,25 @@ def test_column_diff_by_key(spark):
         ("d", 1, "ambiguous", []),
         ("e", 1, "extra_in_lake", []),
     ]
+
+
+def test_sampled_rate_ignores_type_width_differences(spark):
+    import datetime as dt
+    import decimal
+
+    from lakestage.plans.reconciliation import sampled_missing_rate
+
+    schema = ("mandt string, bukrs string, kunnr string, belnr string, gjahr int, buzei int, budat date, "
+              "bldat date, cpudt timestamp_ntz, zfbdt date, zbd1t int, shkzg string, dmbtr decimal(13,2), "
+              "wrbtr decimal(13,2), waers string, hkont string, gsber string, xblnr string, sgtxt string, "
+              "augdt date, augbl string, changed_at timestamp_ntz")
+    d, t = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1)
+    # Made-up receivable lines; the lake copy stores fiscal year and line as bigint.
+    rows = [("100", "C1", "K", f"{i:010d}", 2025, 1, d, d, t, d, 30, "S", decimal.Decimal("1.00"),
+             decimal.Decimal("1.00"), "BRL", "1", "0001", None, None, None, None, t) for i in range(400)]
+    source = spark.createDataFrame(rows, schema)
+    lake = source.select(
+        F.concat("bukrs", "belnr", F.col("gjahr").cast("string"), F.col("buzei").cast("string")).alias("ID_stg"),
+        *[F.col(c).cast("bigint").alias(c) if c in ("gjahr", "buzei") else F.col(c) for c in source.columns])
+    got = sampled_missing_rate(source, lake, fraction=0.5).collect()
+    assert got and all(r.est_missing_rate == 0.0 for r in got)
