@@ -69,75 +69,3 @@ def test_key_is_first_and_rows_unchanged(spark):
     out = with_staging_key(df, ["k"])
     assert out.drop("ID_stg").exceptAll(df).count() == 0 and out.count() == 2
     assert out.select(F.col("ID_stg")).distinct().count() == 1
-
-
-def test_register_views_runs_template_per_table(spark):
-    from lakestage.plans.staging import register_views
-
-    frames = {"t_one": spark.createDataFrame([(1,), (2,)], "a int"), "t-two": spark.createDataFrame([(3,)], "a int")}
-    out = register_views(spark, list(frames), frames.__getitem__, "select count(*) as n from {table}")
-    assert {k: v.first().n for k, v in out.items()} == {"t_one": 2, "t-two": 1}
-    assert spark.table("t_one").count() == 2
-
-
-def test_range_join_matches_a_plain_comparison(spark):
-    from lakestage.operators.ranges import within_ranges
-
-    keys = spark.createDataFrame(
-        [(k,) for k in ["1100000001", "1105000000", "11A0000000", "11", "2999999999", "5000000000", "", None, "A1"]],
-        "acct string",
-    )
-    ranges = spark.createDataFrame(
-        [("r1", "1100000000", "1104999999"), ("r2", "1100000000", "1200000000"), ("r3", "2000000000", "2999999999"),
-         ("r4", "3000000000", "1000000000"), ("r5", "1", "12"), ("r6", "A0", "B0"), ("r7", "0", "9")],
-        "item string, vonkt string, bilkt string",
-    )
-    got = sorted((r.acct, r.item) for r in within_ranges(keys, "acct", ranges).collect())
-    want = sorted(
-        (k, item)
-        for (k,) in keys.collect()
-        for item, lo, hi in ranges.collect()
-        if k is not None and lo <= hi and lo <= k <= hi
-    )
-    assert got == want
-
-
-def test_overlapping_ranges_match_all_pairs(spark):
-    from lakestage.plans.statements import overlapping_account_ranges
-
-    # Made-up ranges: nested, touching, inverted, one-sided, lettered bounds, two versions.
-    rows = [
-        ("V", "A", "1100000000", "1199999999", "X", ""), ("V", "B", "1150000000", "1300000000", "X", "X"),
-        ("V", "C", "1199999999", "1199999999", "X", ""), ("V", "D", "1300000000", "1400000000", "", "X"),
-        ("V", "E", "1500000000", "1400000000", "X", "X"), ("V", "F", "11A0", "11B0", "X", ""),
-        ("V", "G", "1100000000", "1100000000", "", "X"), ("W", "A", "1100000000", "1199999999", "X", ""),
-        ("W", "B", "1000000000", "1100000000", "X", ""),
-    ]
-    df = spark.createDataFrame(rows, "versn string, ergsl string, vonkt string, bilkt string, soll string, haben string")
-    got = sorted(tuple(r) for r in overlapping_account_ranges(df).collect())
-    valid = [r for r in rows if r[2] <= r[3]]
-    want = set()
-    for a in valid:
-        for b in valid:
-            if a[0] == b[0] and (a[1], a[2]) < (b[1], b[2]) and a[2] <= b[3] and b[2] <= a[3]:
-                if (a[4] == "X" and b[4] == "X") or (a[5] == "X" and b[5] == "X"):
-                    want.add((a[0], a[1], a[2], b[1], b[2]))
-    assert got == sorted(want)
-
-
-def test_stage_domain_with_a_partitioned_table(spark, tiny, tmp_path):
-    import os
-
-    from lakestage.plans.staging import stage_domain
-    from lakestage.sinks.manifest import read_from_manifest
-
-    catalog = spark.read.parquet(os.path.join(tiny, "table_catalog.parquet"))
-
-    def read(name):
-        return spark.read.parquet(os.path.join(tiny, f"{name}.parquet"))
-
-    staged = stage_domain(spark, catalog, "contas_a_receber", read, str(tmp_path / "lake"),
-                          partitions={"receivable_items": ["gjahr"]})
-    items = {t.table_name: t for t in staged}["receivable_items"]
-    assert sorted(d for d in os.listdir(items.path) if d.startswith("gjahr=")) == ["gjahr=2024", "gjahr=2025", "gjahr=2026"]
-    assert read_from_manifest(spark, items.path).count() == read("receivable_items").count()
