@@ -188,3 +188,36 @@ def test_publish_receivables_partitioned(spark, data_dir):
     got = {r.gjahr: (r.n, r.files) for r in lake.run_publish_receivables_partitioned(spark, root).collect()}
     assert {k: v[0] for k, v in got.items()} == dict(want)
     assert all(files >= 1 for _, files in got.values())
+
+
+def test_version_history_property(spark):
+    import datetime as dt
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from lakestage.plans.receivables import receivable_version_history
+
+    base = dt.datetime(2025, 1, 1)
+    version = st.tuples(st.sampled_from(["1", "2"]), st.integers(0, 5), st.one_of(st.none(), st.integers(0, 2)))
+    schema = "bukrs string, belnr string, gjahr int, buzei int, changed_at timestamp_ntz, augdt date"
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(versions=st.lists(version, max_size=25))
+    def check(versions):
+        rows = [("C1", b, 2025, 1, base + dt.timedelta(hours=h), None if a is None else dt.date(2025, 2, 1 + a))
+                for b, h, a in versions]
+        got = sorted((r.belnr, r.version_no, r.valid_from, r.valid_to, r.is_current, r.augdt)
+                     for r in receivable_version_history(spark.createDataFrame(rows, schema), partitions=4).collect())
+        want = []
+        by_key = defaultdict(set)
+        for r in rows:
+            by_key[r[1]].add(r)
+        for belnr, vs in by_key.items():
+            ordered = sorted(vs, key=lambda r: (r[4], r[5] is not None, r[5] or dt.date.min))
+            for i, r in enumerate(ordered):
+                nxt = ordered[i + 1][4] if i + 1 < len(ordered) else None
+                want.append((belnr, i + 1, r[4], nxt, nxt is None, r[5]))
+        assert got == sorted(want)
+
+    check()

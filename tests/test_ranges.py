@@ -44,3 +44,26 @@ def test_overlapping_ranges_match_all_pairs(spark):
                 if (a[4] == "X" and b[4] == "X") or (a[5] == "X" and b[5] == "X"):
                     want.add((a[0], a[1], a[2], b[1], b[2]))
     assert got == sorted(want)
+
+
+def test_range_join_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from lakestage.operators.ranges import within_ranges
+
+    account = st.text(alphabet="0129A", min_size=0, max_size=6)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(keys=st.lists(st.one_of(st.none(), account), max_size=10),
+           ranges=st.lists(st.tuples(account, account), max_size=6))
+    def check(keys, ranges):
+        k = spark.createDataFrame([(x,) for x in keys], "acct string")
+        r = spark.createDataFrame([(f"r{i}", lo, hi) for i, (lo, hi) in enumerate(ranges)],
+                                  "item string, vonkt string, bilkt string")
+        got = sorted((row.acct, row.item) for row in within_ranges(k, "acct", r).collect())
+        want = sorted((x, f"r{i}") for x in keys for i, (lo, hi) in enumerate(ranges)
+                      if x is not None and lo <= hi and lo <= x <= hi)
+        assert got == want
+
+    check()
