@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job with a ``run_<name>(spark, tables_root)`` form, by name."""
     from lakestage.plans import lake, ledger, receivables, reconciliation, staging, statements
 
     found = {}
@@ -29,6 +30,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, show or write its result."""
     parser = argparse.ArgumentParser(prog="lakestage", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_root", nargs="?", help="folder holding <table>.parquet for each input table")

@@ -23,6 +23,7 @@ STAGING_KEY = "ID_stg"
 
 
 def staging_key(columns: Sequence[str] | None) -> Column:
+    """The ``ID_stg`` expression for the given key columns (see the module text for the three forms)."""
     columns = list(columns or [])
     if not columns:
         return F.lit(1).cast("int")

@@ -23,6 +23,7 @@ def signed_amount(amount: str = "dmbtr", side: str = "shkzg") -> Column:
 
 
 def first_of_month(date_col: str) -> Column:
+    """The first day of the month of a date column."""
     return F.trunc(F.col(date_col), "month")
 
 

@@ -25,5 +25,6 @@ def with_staging_key(df: DataFrame, declared: Sequence[str] | None, name: str =
 
 
 def with_json_key(df: DataFrame, declared: Sequence[str], name: str = "json_key") -> DataFrame:
+    """The unambiguous JSON key first, then every source column."""
     keys = key_columns(df, declared)
     return df.select(json_key(keys).alias(name), *[qcol(c) for c in df.columns])

@@ -43,6 +43,7 @@ def buckets_spanned(lo: Column, hi: Column) -> Column:
 
 
 def key_bucket(key: Column) -> Column:
+    """A key's bucket: its first digits as a number, or the catch-all bucket."""
     prefix = F.substring(key, 1, PREFIX_DIGITS)
     return F.when(_prefix_is_number(prefix), prefix.cast("int")).otherwise(F.lit(_OTHER))
 

@@ -25,6 +25,7 @@ DEC23 = "decimal(23,2)"
 
 
 def keyed_receivables(items: DataFrame) -> DataFrame:
+    """Receivable items with their composite staging key first."""
     return with_staging_key(items, RECEIVABLE_KEY)
 
 

@@ -32,6 +32,7 @@ select bukrs || belnr || gjahr::varchar || buzei::varchar as ID_stg, * from rece
 
 
 def keyed_source(items: DataFrame) -> DataFrame:
+    """Receivable items with their composite staging key first."""
     return with_staging_key(items, RECEIVABLE_KEY)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 
 def delta_available() -> bool:
+    """True when the Delta Lake Python package can be imported."""
     import importlib.util
 
     return importlib.util.find_spec("delta") is not None

@@ -38,6 +38,7 @@ def qualify(spark, path: str) -> str:
 
 
 def hadoop_fs(spark, path: str):
+    """Hadoop's file system for a path, with the path itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

@@ -28,9 +28,11 @@ class VersionedTable:
     format: str = "parquet"
 
     def version_path(self, version: str) -> str:
+        """The folder of one version."""
         return f"{self.root.rstrip('/')}/{version}"
 
     def exists(self, spark: SparkSession) -> bool:
+        """True once a version has been published."""
         fs, p = hadoop_fs(spark, manifest_path(self.root))
         return bool(fs.exists(p))
 
@@ -46,6 +48,7 @@ class VersionedTable:
         return path[len(prefix):].split("/", 1)[0] if path.startswith(prefix) else None
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The published version, read through the manifest."""
         return read_from_manifest(spark, self.root, schema=schema, fmt=self.format)
 
     def write_version(self, df: DataFrame, version: str | None = None, max_files: int | None = None) -> str:
@@ -61,6 +64,7 @@ class VersionedTable:
             vacuum(spark, self.root)
 
     def commit(self, df: DataFrame, version: str | None = None, max_files: int | None = None) -> str:
+        """Write a new version, publish it and remove older files; return its name."""
         version = self.write_version(df, version, max_files)
         self.publish(df.sparkSession, version)
         return version

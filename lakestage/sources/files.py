@@ -47,9 +47,11 @@ class FileSource:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
+        """The path of one table."""
         return table_path(self.template, table)
 
     def reader(self, spark: SparkSession, schema: StructType | None = None):
+        """A reader with the format, its exact-round-trip options and an optional schema."""
         reader = spark.read.format(self.format)
         options = dict(CSV_EXACT_OPTIONS) if self.format == "csv" else {}
         options.update(self.options)

@@ -41,6 +41,7 @@ class JdbcSource:
         return str(dialect.quoteIdentifier(identifier))
 
     def qualified(self, table: str) -> str:
+        """The table name with the source's schema, if any."""
         return f"{self.schema}.{table}" if self.schema else table
 
     def extract(

@@ -28,6 +28,7 @@ class LakeZone:
     format: str = "parquet"
 
     def path(self, table: str) -> str:
+        """The path of one stored table."""
         return f"{self.root.rstrip('/')}/{table}"
 
     def load(self, spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
