@@ -88,3 +88,13 @@ def test_broadcast_bound_is_a_session_setting(spark, sf):
         assert not is_small(units)
     finally:
         spark.conf.unset("spark.lakestage.broadcastRows")
+
+
+def test_latest_version_and_reconciliation_aggregate_before_the_shuffle(spark, sf):
+    for job, function in ((receivables.run_receivables_aging, "partial_max"),
+                          (reconciliation.run_reconcile_two_way_counts, "partial_sum")):
+        text = formatted(job(spark, sf))
+        nodes = [line for line in text.splitlines() if line.startswith("(")]
+        first_exchange = next(i for i, line in enumerate(nodes) if ") Exchange" in line)
+        before = "\n".join(text.split(nodes[first_exchange])[0].splitlines())
+        assert function in before, job.__name__
