@@ -32,16 +32,18 @@ def with_importance(
     prior: float = 20.0,
     seed: int = 7,
 ) -> DataFrame:
-    """``docs`` with ``importance`` (mean log ratio of its n-grams), ``draw`` (with Gumbel noise) and ``usual``.
+    """``document`` (each row of ``docs`` as a struct), ``importance``, ``draw`` and ``usual``.
 
+    ``importance`` is the mean log ratio of the text's n-grams; ``draw`` adds Gumbel noise to it.
     ``usual`` says whether the importance is at most ``deviations`` standard deviations below the
     mean of trusted documents that the models have not seen. A null or wordless text has importance 0.
     At most ``trusted_sample`` labelled documents are used.
     """
     weights = bucket_weights(docs, labels, trusted_sample)
     floor = lowest_usual(docs, labels, weights, trusted_sample, prior, deviations)
-    scored = docs.withColumn("importance", mean_weight(words(F.col("text")), weights, prior))
-    return scored.withColumn("draw", F.col("importance") * sharpness + gumbel(seed, "doc_id", "text")).withColumn(
+    importance = mean_weight(words(F.col("text")), weights, prior)
+    scored = docs.select(F.struct("*").alias("document"), importance.alias("importance"))
+    return scored.withColumn("draw", F.col("importance") * sharpness + gumbel(seed, "document.doc_id", "document.text")).withColumn(
         "usual", F.col("importance") >= floor
     )
 
