@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.llm.expressions import bound
 from lakestage.llm.tables import stored
 
 WORD_START = r"(?<![^\x20\x09-\x0D])"
@@ -27,11 +28,6 @@ IDENTIFIER = WORD_START + r"[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 KINDS = ("email", "ip", "card", "phone")
 
 
-def bound(value: Column, function) -> Column:
-    """``function`` of ``value``, which is evaluated once."""
-    return F.transform(F.array(value), function)[0]
-
-
 def matches(text: Column, pattern: str, context: bool = False) -> Column:
     """All matches as structs of start, end (in characters) and the matched text, with the words around on request."""
     found = F.struct(F.regexp_extract_all(text, F.lit(f"({pattern})"), 1).alias("found"), F.split(text, pattern).alias("between"))

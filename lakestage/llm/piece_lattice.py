@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestage.llm.expressions import bound
 from lakestage.llm.tables import stored
 
 SPACE = "▁"
@@ -46,10 +47,10 @@ def folded(edges: Column, size: Column) -> Column:
 
     def merge(cuts: Column, _: Column) -> Column:
         at = lambda place: F.array_position(cuts, place)
-        joins = lambda e: (at(e["start"]) > 0) & (at(e["end"]) == at(e["start"]) + 2)
-        best = F.get(F.filter(edges, joins), F.lit(0))
-        gone = at(best["start"])
-        return F.when(best.isNull(), cuts).otherwise(F.filter(cuts, lambda c, i: i != gone))
+        joins = lambda e: bound(at(e["start"]), lambda start: (start > 0) & (at(e["end"]) == start + 2))
+        without = lambda gone: F.filter(cuts, lambda c, i: i != gone)
+        shorter = lambda best: F.when(best.isNull(), cuts).otherwise(bound(at(best["start"]), without))
+        return bound(F.get(F.filter(edges, joins), F.lit(0)), shorter)
 
     return F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size), merge)
 
@@ -66,7 +67,8 @@ def encode_words(words: DataFrame, path: str) -> DataFrame:
     # The piece table has the size of the vocabulary.
     edges = parts.join(F.broadcast(pieces), "piece").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("rank", "start", "end", "id"))).alias("edges"))
     cut = short.join(edges, "word", "left").withColumn("edges", F.coalesce("edges", F.array().cast("array<struct<rank:double,start:int,end:int,id:int>>")))
-    cut = cut.withColumn("cuts", folded(F.filter("edges", lambda e: e["end"] - e["start"] > 1), size))
+    cut = cut.withColumn("joins", F.filter("edges", lambda e: e["end"] - e["start"] > 1))
+    cut = cut.withColumn("cuts", folded(F.col("joins"), size))
 
     def ids_of(start: Column, i: Column) -> Column:
         end = F.get("cuts", i + 1)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.llm.hashing import Substrings, runs, signed
@@ -97,7 +97,7 @@ STRINGS = "part int, text_ids array<long>, strings binary"
 def send_strings(length: int, parts: int):
     """Hashes of the strings of edge phrases, dealt to ``parts``; texts come with their phrases' ranges.
 
-    A string that occurs twice in a batch is known to repeat (part -1) and is sent once, for others to meet.
+    A string that occurs twice in a batch is known to repeat (parts below 0) and is sent once, for others to meet.
     """
 
     def rows(part: np.ndarray, ids: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -132,14 +132,14 @@ def send_strings(length: int, parts: int):
                 fresh[1:] = hashes[1:] != hashes[:-1]
                 repeated = ~fresh
                 repeated[:-1] |= ~fresh[1:]
-                yield rows(np.full(repeated.sum(), -1), texts[repeated], hashes[repeated], places[repeated])
+                yield rows(-1 - texts[repeated] % parts, texts[repeated], hashes[repeated], places[repeated])
                 yield rows((hashes[fresh] % np.uint64(parts)).astype(np.int64), texts[fresh], hashes[fresh], places[fresh])
 
     return send
 
 
 def meet(part: pa.Table) -> pa.Table:
-    """Places of the strings that repeat among the blocks of one part; all, if the part is the known ones."""
+    """Places of the strings that repeat among the blocks of one part; all of them in a part below 0."""
     ids, tables = [], []
     for number, text_ids, data in zip(*(part[c].to_pylist() for c in ("part", "text_ids", "strings"))):
         table = np.frombuffer(data, np.int64).reshape(2, -1)
@@ -147,6 +147,8 @@ def meet(part: pa.Table) -> pa.Table:
         tables.append(table)
     hashes, places = np.concatenate(tables, axis=1)
     ids, places = np.concatenate(ids), places & 0xFFFFFFFF
+    if part["part"][0].as_py() < 0:
+        return by_text(ids, places)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
     repeated = np.zeros(len(hashes), bool)
@@ -166,13 +168,6 @@ def by_text(ids: np.ndarray, places: np.ndarray) -> pa.Table:
     return pa.table({"text_id": ids[begins], "first": places[begins], "last": places[ends]} if len(ids) else {c: pa.array([], pa.int64()) for c in ("text_id", "first", "last")})
 
 
-def unpack_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text_ids, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            table = np.frombuffer(data, np.int64).reshape(2, -1)
-            yield from by_text(np.array(text_ids, np.int64)[table[1] >> 32], table[1] & 0xFFFFFFFF).to_batches()
-
-
 FIGURES = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 RESULTS = [figure.split()[0] for figure in FIGURES.split(", ")]
 
@@ -186,9 +181,13 @@ def covered(spans: list[dict], size: int, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def plain_text(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias("text")
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``text_id, spans``: where strings start that occur elsewhere, for each distinct text of ``docs(doc_id, text_id, text)``."""
-    parsed = stored(docs.select("text_id", "text").mapInArrow(parse_texts(length), PHRASES), "phrases")
+    """``text_id, spans``: where strings start that occur elsewhere, for each distinct text of ``docs(document, text_id)``."""
+    parsed = stored(docs.select("text_id", plain_text("document.text")).mapInArrow(parse_texts(length), PHRASES), "phrases")
     dictionary = parsed.groupBy("phrase").agg(
         F.count("*").alias("times"),
         F.min(F.struct("text_id", "first", "last", "left_half", "right_half")).alias("at"),
@@ -199,19 +198,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("phrases"), F.min("times").alias("times")).where("phrases > 1 and times = 1")
     edges = dictionary.join(halves.join(shared.select("half"), "half").select("phrase").distinct(), "phrase").select("at.*")
     spans = edges.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    # Of copies of a text, one stands for all.
-    one = docs.groupBy("text_id").agg(F.min("doc_id").alias("one"))
+    # Of copies of a text, the one with the smallest id stands for all. Both joins with the texts deal
+    # them by text_id, so that Spark shuffles them once.
+    own = F.coalesce(F.col("document.doc_id").cast("long"), F.lit(-(1 << 63)))
+    one = docs.groupBy("text_id").agg(F.min(own).alias("one"))
     wanted = spans.join(one, "text_id").withColumnRenamed("text_id", "wanted")
-    known = docs.join(wanted, (F.col("text_id") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("one")))
+    known = docs.join(wanted, (F.col("text_id") == F.col("wanted")) & (own <= F.col("one")))
     parts = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    strings = known.select("text_id", "text", "ranges").mapInArrow(send_strings(length, parts), STRINGS)
-    strings = stored(strings, "strings")
-
-    columns = "text_id long, first long, last long"
-    met = strings.where("part >= 0").groupBy("part").applyInArrow(meet, columns)
-    at_once = strings.where("part = -1").select("text_ids", "strings").mapInArrow(unpack_known, columns)
+    strings = known.select("text_id", plain_text("document.text"), "ranges").mapInArrow(send_strings(length, parts), STRINGS)
+    met = strings.groupBy("part").applyInArrow(meet, "text_id long, first long, last long")
     whole = parsed.select("text_id", "phrase", "first", "last").distinct().join(dictionary.where("times > 1").select("phrase"), "phrase")
-    found = met.unionByName(at_once).unionByName(whole.select("text_id", "first", "last"))
+    found = met.unionByName(whole.select("text_id", "first", "last"))
     return found.groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
@@ -224,11 +221,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     n_spans, kept_sha256`` and the remaining bytes in ``kept``, which may split a character.
     A null text counts as empty. Repeated rows repeat each other and lose all but short texts.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    given = docs.select(
-        F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), text.alias("text")
-    )
-    spans = repeated_spans(given.drop("document"), length).withColumnRenamed("text_id", "spans_of")
+    given = docs.select(F.struct("*").alias("document"), F.xxhash64(plain_text("text")).alias("text_id"))
+    spans = repeated_spans(given, length).withColumnRenamed("text_id", "spans_of")
     joined = given.join(spans, F.col("text_id") == F.col("spans_of"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

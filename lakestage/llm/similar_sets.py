@@ -29,6 +29,8 @@ ORDERS = (1, 2)
 BLOCK = 1024
 #: Bits of a shingle that the first pass sends; a chance match only lets a text stay in.
 SENT_BITS = 48
+#: Stands in for the texts whose shingle was counted in its own batch.
+NOBODY = 0
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -92,7 +94,7 @@ def send_shingles(width: int, parts: int):
                 if len(mine):
                     present, index = np.unique(owner[mine], return_inverse=True)
                     gaps = np.diff(tokens[mine], prepend=np.uint64(0)).tobytes()
-                    named = np.append(keys, -1)[present]
+                    named = np.append(keys, NOBODY)[present]
                     width_ = np.uint16 if len(present) < 1 << 16 else np.uint32
                     rows.append((p, named, pa.compress(gaps, "zstd", asbytes=True), index.astype(width_).tobytes()))
             if rows:
@@ -126,7 +128,7 @@ def count_elsewhere(part: pa.Table) -> pa.Table:
     repeated[1:] |= same
     repeated[:-1] |= same
     keys, counts = np.unique(keys[order][repeated], return_counts=True)
-    return pa.table({"key": keys[keys >= 0], "elsewhere": counts[keys >= 0]})
+    return pa.table({"key": keys[keys != NOBODY], "elsewhere": counts[keys != NOBODY]})
 
 
 def prefix(tokens: np.ndarray, seed: int, percent: int) -> np.ndarray:
