@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.llm.ngrams import bucket_weights, lowest_usual, mean_weight, words
+from lakestage.llm.tables import stored
 
 #: Keys are counted in this many bins, twice: over their whole range, then inside the bin that holds the cut.
 BINS = 1 << 15
@@ -69,5 +70,5 @@ def largest(draws: DataFrame, k: int) -> float:
 
 def resample(scored: DataFrame) -> DataFrame:
     """Adds ``kept`` to a table of ``with_importance``: as many rows are drawn as are usual."""
-    k = scored.where("usual").count()
-    return scored.withColumn("kept", F.col("draw") >= largest(scored, k))
+    draws = stored(scored.select("draw", "usual"), "draws")
+    return scored.withColumn("kept", F.col("draw") >= largest(draws, draws.where("usual").count()))
