@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from lakestage.functions.columns import qcol
 
 STAGING_KEY = "ID_stg"
+#: JSON options that keep the microseconds of timestamps.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def staging_key(columns: Sequence[str] | None) -> Column:
@@ -42,5 +47,6 @@ def json_key(columns: Sequence[str]) -> Column:
 
 def _json_value(column: str) -> Column:
     # to_json of a one-element array renders the value with JSON quoting and
-    # escapes (null as null); the capture group drops the brackets.
-    return F.regexp_extract(F.to_json(F.array(qcol(column))), r"^\[(.*)\]$", 1)
+    # escapes (null as null); the brackets around it are cut off.
+    text = F.to_json(F.array(qcol(column)), EXACT_TIMES)
+    return text.substr(F.lit(2), F.length(text) - 2)

@@ -47,4 +47,4 @@ def unit_code(code: Column) -> Column:
     ('0000' gives 0); anything else, including null and '', gives null.
     """
     trimmed = F.trim(code)
-    return F.when(trimmed.rlike("^[0-9]{1,4}$"), trimmed.cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]{1,4}\z"), trimmed.cast("bigint"))

@@ -278,7 +278,7 @@ def quarantine_reasons() -> F.Column:
     rules = [
         ("null_key", key_null),
         ("bad_side", ~F.coalesce(F.col("shkzg").isin("S", "H"), F.lit(False))),
-        ("bad_currency", ~F.coalesce(F.col("waers").rlike("^[A-Z]{3}$"), F.lit(False))),
+        ("bad_currency", ~F.coalesce(F.col("waers").rlike(r"^[A-Z]{3}\z"), F.lit(False))),
         ("bad_amount", F.col("dmbtr").isNull() | (F.col("dmbtr") < 0)),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
@@ -369,7 +369,7 @@ def approx_distinct_customers_by_month(items: DataFrame, lg_config_k: int = 14)
     return (
         items.where(F.col("shkzg") == "S")
         .groupBy("bukrs", first_of_month("budat").alias("month"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("kunnr", lg_config_k)).cast("double").alias("est_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("kunnr").isNotNull(), F.xxhash64("kunnr")), lg_config_k)).cast("double").alias("est_customers"))
     )
 
 

@@ -192,7 +192,7 @@ def schema_drift_report(spark: SparkSession, source: DataFrame, lake: DataFrame)
     )
 
 
-def sampled_missing_rate(source: DataFrame, lake: DataFrame, fraction: float = 0.3, seed: int = 42) -> DataFrame:
+def sampled_missing_rate(source: DataFrame, lake: DataFrame, fraction: float = 0.82, seed: int = 42) -> DataFrame:
     """Estimate per company the share of source rows missing from the lake, from a sample.
 
     The sample is taken by a seeded hash of the whole row, on both sides at
