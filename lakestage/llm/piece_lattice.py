@@ -106,7 +106,10 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     marked = F.when(text != "", F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
     units = F.filter(F.regexp_extract_all(marked, F.lit(f"({UNIT})"), 1), lambda u: u != "")
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), units.alias("units"))
-    words = stored(encode_words(given.select(F.explode("units").alias("word")).distinct(), path), "word-ids")
+    # Folding is work for the processor, not for the disk: the words keep to all tasks, however few bytes they are.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = given.select(F.explode("units").alias("word")).distinct().repartition(parts, "word")
+    words = stored(encode_words(words, path), "word-ids")
 
     one = given.groupBy("text_id").agg(F.min("doc_id").alias("one")).withColumnRenamed("text_id", "of")
     single = given.join(one, (F.col("text_id") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("one")))
