@@ -91,7 +91,18 @@ def parse_texts(length: int):
     return parse
 
 
-STRINGS = "part int, text_ids array<long>, strings binary"
+STRINGS = "part int, n long, text_ids array<long>, gaps binary, owners binary, places binary"
+
+
+def packing_of(values: np.ndarray) -> bytes:
+    """Numbers packed byte by byte: first the lowest byte of each, last the highest."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    octets = np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(octets.reshape(size, n).T).view(kind).ravel()
 
 
 def send_strings(length: int, parts: int):
@@ -106,11 +117,12 @@ def send_strings(length: int, parts: int):
         out = []
         for number, mine in zip(numbers, np.split(order, begins[1:])):
             present, owner = np.unique(ids[mine], return_inverse=True)
-            table = np.stack([signed(hashes[mine]), owner << 32 | places[mine]])
-            out.append((int(number), present, table.tobytes()))
-        columns = zip(*out) if out else [[]] * 3
-        types = [pa.int32(), pa.list_(pa.int64()), pa.binary()]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["part", "text_ids", "strings"])
+            # Within a part the hashes are in order, so the gaps between them are short.
+            packed = [packing_of(x) for x in (np.diff(hashes[mine], prepend=np.uint64(0)), owner.astype(np.uint32), places[mine].astype(np.uint32))]
+            out.append((int(number), len(mine), present, *packed))
+        columns = zip(*out) if out else [[]] * 6
+        types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 3]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["part", "n", "text_ids", "gaps", "owners", "places"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,13 +152,12 @@ def send_strings(length: int, parts: int):
 
 def meet(part: pa.Table) -> pa.Table:
     """Places of the strings that repeat among the blocks of one part; all of them in a part below 0."""
-    ids, tables = [], []
-    for number, text_ids, data in zip(*(part[c].to_pylist() for c in ("part", "text_ids", "strings"))):
-        table = np.frombuffer(data, np.int64).reshape(2, -1)
-        ids.append(np.array(text_ids, np.int64)[table[1] >> 32])
-        tables.append(table)
-    hashes, places = np.concatenate(tables, axis=1)
-    ids, places = np.concatenate(ids), places & 0xFFFFFFFF
+    ids, hashes, places = [], [], []
+    for row in part.to_pylist():
+        ids.append(np.array(row["text_ids"], np.int64)[unpacked(row["owners"], row["n"], np.uint32)])
+        hashes.append(np.cumsum(unpacked(row["gaps"], row["n"], np.uint64)))
+        places.append(unpacked(row["places"], row["n"], np.uint32).astype(np.int64))
+    ids, hashes, places = map(np.concatenate, (ids, hashes, places))
     if part["part"][0].as_py() < 0:
         return by_text(ids, places)
     order = np.argsort(hashes, kind="stable")
@@ -207,7 +218,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     parts = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     strings = known.select("text_id", plain_text("document.text"), "ranges").mapInArrow(send_strings(length, parts), STRINGS)
     met = strings.groupBy("part").applyInArrow(meet, "text_id long, first long, last long")
-    whole = parsed.select("text_id", "phrase", "first", "last").distinct().join(dictionary.where("times > 1").select("phrase"), "phrase")
+    whole = parsed.select("text_id", "phrase", "first", "last").join(dictionary.where("times > 1").select("phrase"), "phrase")
     found = met.unionByName(whole.select("text_id", "first", "last"))
     return found.groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
