@@ -9,8 +9,12 @@ That is the rule of byte-pair models, so the ids are those of the ``sentencepiec
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,10 @@ SPACE = "▁"
 UNIT = f"{SPACE}*[^{SPACE}]*"
 #: Folding costs the cube of a word's length; longer words go to the library in batches.
 FOLDED = 48
+#: Words whose ids every task holds, none longer than ``FOLDED``.
+FREQUENT = 1 << 17
+#: Ids after which a task hands on what it has encoded.
+BATCH_IDS = 1 << 20
 
 
 def model_file(path: str | None) -> str:
@@ -56,7 +64,7 @@ def folded(edges: Column, size: Column) -> Column:
 
 
 def encode_words(words: DataFrame, path: str) -> DataFrame:
-    """``word, ids`` for the distinct ``words(word)``."""
+    """``word, n, ids`` for the distinct ``words(word, n)``."""
     pieces, first_byte = piece_table(words.sparkSession, path)
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     size = F.length("word")
@@ -84,7 +92,7 @@ def encode_words(words: DataFrame, path: str) -> DataFrame:
         model = load(path)
         return batch.map(lambda word: library_ids(model, word))
 
-    return cut.select("word", ids.alias("ids")).unionByName(words.where(size > FOLDED).select("word", by_library("word").alias("ids")))
+    return cut.select("word", "n", ids.alias("ids")).unionByName(words.where(size > FOLDED).select("word", "n", by_library("word").alias("ids")))
 
 
 def library_ids(model, word: str) -> list[int]:
@@ -96,27 +104,81 @@ def library_ids(model, word: str) -> list[int]:
     return whole[whole.index(line_feed) + 1 :]
 
 
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
+def look_up(given: DataFrame, frequent: pa.Table) -> DataFrame:
+    """``doc_id, known, gaps``: the ids of a text's ``frequent(word, ids)`` and, at their places among them, its other words."""
+    names, table = frequent["word"].to_pylist(), frequent["ids"].to_pylist()
+    # One entry more, without ids, stands for every other word.
+    lengths = np.array([*map(len, table), 0], np.int64)
+    firsts, values = np.cumsum(lengths) - lengths, np.array([i for ids in table for i in ids], np.int32)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray, list[dict]]]:
+        number, find = {word: i for i, word in enumerate(names)}, re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
+                words = find(SPACE + text.replace(" ", SPACE)) if text else []
+                entry = np.fromiter((number.get(word, len(names)) for word in words), np.int64, len(words))
+                size = lengths[entry]
+                before = np.cumsum(size) - size
+                known = values[np.repeat(firsts[entry] - before, size) + np.arange(size.sum())]
+                yield doc_id, known, [{"at": int(before[i]), "word": words[i]} for i in np.flatnonzero(entry == len(names))]
+
+    def joined(part: list) -> pa.RecordBatch:
+        doc_ids, known, gaps = zip(*part)
+        ends = np.cumsum([0, *map(len, known)]).astype(np.int32)
+        gaps = pa.array(gaps, pa.list_(pa.struct([("at", pa.int32()), ("word", pa.string())])))
+        return pa.record_batch([pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(known)), gaps], ["doc_id", "known", "gaps"])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = [], 0
+        for row in rows(batches):
+            part.append(row)
+            size += len(row[1]) + 1
+            if size > BATCH_IDS:
+                yield joined(part)
+                part, size = [], 0
+        if part:
+            yield joined(part)
+
+    return given.mapInArrow(encoded, "doc_id long, known array<int>, gaps array<struct<at:int,word:string>>")
+
+
+def fill(known: Column, fills: Column) -> Column:
+    """``known`` with the ids of every one of ``fills(at, ids)`` put in at its place."""
+
+    def with_ids_before(gap: Column, i: Column) -> Column:
+        start = F.when(i > 0, F.get(fills, i - 1)["at"]).otherwise(0)
+        return F.concat(F.slice(known, start + 1, gap["at"] - start), gap["ids"])
+
+    last = F.element_at(fills, -1)["at"]
+    return F.concat(F.flatten(F.transform(fills, with_ids_before)), F.slice(known, last + 1, F.size(known) - last))
+
+
+def encode(docs: DataFrame, path: str | None = None, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, ids`` of every text of ``docs(doc_id, text)``, as the ``sentencepiece`` library encodes it.
 
+    The ``frequent`` commonest words, which are most of any text, are looked up where the text lies;
+    only the others are joined with the table of encoded words. The result is the same for every number.
     A null or empty text has no ids. One row for each input row.
     """
     path = model_file(path)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    marked = F.when(text != "", F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
-    units = F.filter(F.regexp_extract_all(marked, F.lit(f"({UNIT})"), 1), lambda u: u != "")
-    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), units.alias("units"))
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
+    units = given.where(F.col("text") != "").select(F.explode(F.regexp_extract_all(marked, F.lit(f"({UNIT})"), 1)).alias("word"))
+    counts = stored(units.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     # Folding is work for the processor, not for the disk: the words keep to all tasks, however few bytes they are.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = given.select(F.explode("units").alias("word")).distinct().repartition(parts, "word")
-    words = stored(encode_words(words, path), "word-ids")
-
-    one = given.groupBy("text_id").agg(F.min("doc_id").alias("one")).withColumnRenamed("text_id", "of")
-    single = given.join(one, (F.col("text_id") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("one")))
-    places = single.select("text_id", F.posexplode("units").alias("place", "word")).join(words, "word")
-    joined = places.groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("parts"))
-    ids = F.flatten(F.transform("parts", lambda p: p["ids"]))
-    return given.select("doc_id", "text_id").join(joined, "text_id", "left").select("doc_id", F.coalesce(ids, F.array().cast("array<int>")).alias("ids"))
+    words = stored(encode_words(counts.repartition(parts, "word"), path), "word-ids")
+
+    commonest = words.where(F.length("word") <= FOLDED).orderBy(F.desc("n"), "word").limit(frequent)
+    texts = look_up(given, commonest.select("word", "ids").toArrow())
+    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "known-ids")
+    partial = texts.where(F.size("gaps") > 0)
+    gaps = partial.select("row", F.posexplode("gaps").alias("nth", "gap")).select("row", "nth", "gap.*")
+    found = gaps.join(words.select("word", "ids"), "word").groupBy("row")
+    fills = found.agg(F.sort_array(F.collect_list(F.struct("nth", "at", "ids"))).alias("fills"))
+    filled = partial.join(fills, "row").select("doc_id", fill(F.col("known"), F.col("fills")).alias("ids"))
+    return texts.where(F.size("gaps") == 0).select("doc_id", F.col("known").alias("ids")).unionByName(filled)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:

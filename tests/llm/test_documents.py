@@ -207,10 +207,11 @@ def test_backoff_probabilities_sum_to_one(spark):
             assert abs(probability.sum() + 10 ** model.backoff[history] * unknown - 1) < 1e-9
 
 
-def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd_texts):
+@pytest.mark.parametrize("frequent", [0, 12, piece_lattice.FREQUENT])
+def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd_texts, frequent):
     texts = [t for t in odd_texts if t is None or len(t) < 3500] + ["  a  b \n\nc ", " lead", "tab\tx " + "ab1" * 40]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    encoded = piece_lattice.encode(docs).cache()
+    encoded = piece_lattice.encode(docs, frequent=frequent).cache()
     library = piece_lattice.load(piece_lattice.model_file(None))
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t or "") for i, t in enumerate(texts)}
     assert {r.doc_id: r.text for r in piece_lattice.decode(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
