@@ -2,7 +2,9 @@
 
 A range ``[lo, hi]`` holds a key when ``lo <= key <= hi`` as text; inverted
 ranges (``lo > hi``) hold nothing. The join is an equi-join on a bucket: the
-first ``PREFIX_DIGITS`` characters of the key read as a number. Every range is
+first ``PREFIX_DIGITS`` characters of the key, after those that all bounds
+begin with, read as a number (zero-padded accounts thus spread over many buckets; keys
+that begin otherwise are in no range). Every range is
 listed under each bucket its bounds span (ranges are compared as text, and for
 equal-length digit prefixes numeric and text order agree), so a key meets
 only the ranges that can hold it, and the exact bounds check runs on those
@@ -17,6 +19,7 @@ execution splits buckets that hold very many keys.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +31,17 @@ PREFIX_DIGITS = 4
 _OTHER = -1
 
 
+def shared_start(ranges: DataFrame, lo: str = "vonkt", hi: str = "bilkt") -> str:
+    """The characters that the bounds of all ``ranges`` begin with."""
+    least, most = ranges.where(F.col(lo) <= F.col(hi)).agg(F.min(lo), F.max(hi)).first()
+    return os.path.commonprefix([least or "", most or ""])
+
+
+def after(text: Column, start: str) -> Column:
+    """``text`` without its first characters, as many as ``start`` has."""
+    return text.substr(F.lit(len(start) + 1), F.length(text))
+
+
 def _prefix_is_number(prefix: Column) -> Column:
     return prefix.rlike(f"^[0-9]{{{PREFIX_DIGITS}}}$")
 
@@ -56,19 +70,21 @@ def within_ranges(
     hi: str = "bilkt",
     equi: Sequence[tuple[str, str]] = (),
     max_broadcast_rows: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``keys`` with every range that holds ``key``.
+    """Join of ``keys`` with every range that holds ``key``; ``how="left"`` keeps keys that no range holds.
 
     ``equi`` lists extra ``(key side, range side)`` column pairs that must be
     equal (for example the chart of accounts). Output columns are those of
     both inputs; name them apart beforehand.
     """
+    start = shared_start(ranges, lo, hi)
     bucketed = ranges.where(F.col(lo) <= F.col(hi)).withColumn(
-        "__bucket", F.explode(buckets_spanned(F.col(lo), F.col(hi)))
+        "__bucket", F.explode(buckets_spanned(after(F.col(lo), start), after(F.col(hi), start)))
     )
-    keyed = keys.withColumn("__kbucket", key_bucket(F.col(key)))
+    keyed = keys.withColumn("__kbucket", F.when(F.col(key).startswith(start), key_bucket(after(F.col(key), start))))
     cond = (F.col("__kbucket") == F.col("__bucket")) & (F.col(key) >= F.col(lo)) & (F.col(key) <= F.col(hi))
     for k, r in equi:
         cond = cond & (F.col(k) == F.col(r))
     side = F.broadcast(bucketed) if is_small(bucketed, max_broadcast_rows) else bucketed
-    return keyed.join(side, cond, "inner").drop("__bucket", "__kbucket")
+    return keyed.join(side, cond, how).drop("__bucket", "__kbucket")

@@ -225,44 +225,34 @@ def conflicting_item_versions(items: DataFrame) -> DataFrame:
     return grouped.select(*key, "distinct_rows", F.array_compact(F.array(*differs)).alias("columns"))
 
 
-def receivable_version_history(items: DataFrame, partitions: int | None = None) -> DataFrame:
+def receivable_version_history(items: DataFrame) -> DataFrame:
     """Successive versions of each line with the interval during which each was current.
 
-    Versions are numbered without sorting any line's versions in one task:
-    the distinct versions are range-partitioned on the full sort order, so a
-    line with very many versions spreads over several partitions; each
-    (line, partition) slice is ranked on its own, and a small per-slice
-    summary (row count, first change time) supplies each slice's offset and
-    the change time that follows its last row.
+    Versions are numbered within each line's days, so a line with very many versions spreads
+    over several tasks; a small summary per day (row count, first change time) supplies
+    the day's offset and the change time that follows its last row.
     """
-    distinct = items.where(has_full_key()).distinct()
     others = [c for c in items.columns if c not in (*RECEIVABLE_KEY, "changed_at", "augdt")]
     order = [F.col("changed_at").asc(), F.col("augdt").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]]
-    n = partitions or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(n, *[F.col(k).asc() for k in RECEIVABLE_KEY], *order).withColumn(
-        "slice", F.spark_partition_id()
+    distinct = items.where(has_full_key()).distinct().withColumn("day", F.to_date("changed_at"))
+    day_key = [*RECEIVABLE_KEY, "day"]
+    within = Window.partitionBy(*day_key).orderBy(*order)
+    ranked = distinct.select(
+        *day_key, "changed_at", "augdt",
+        F.row_number().over(within).alias("day_no"),
+        F.lead("changed_at").over(within).alias("next_that_day"),
     )
-    slice_key = [*RECEIVABLE_KEY, "slice"]
-    local = Window.partitionBy(*slice_key).orderBy(*order)
-    ranked = ranged.select(
-        *RECEIVABLE_KEY, "slice", "changed_at", "augdt",
-        F.row_number().over(local).alias("local_no"),
-        F.lead("changed_at").over(local).alias("local_next"),
-    )
-    per_slice = ranged.groupBy(*slice_key).agg(
-        F.count(F.lit(1)).alias("n"), F.min("changed_at").alias("first_at")
-    )
-    across = Window.partitionBy(*RECEIVABLE_KEY).orderBy("slice")
-    offsets = per_slice.select(
-        *slice_key,
+    per_day = distinct.groupBy(*day_key).agg(F.count(F.lit(1)).alias("n"), F.min("changed_at").alias("first_at"))
+    across = Window.partitionBy(*RECEIVABLE_KEY).orderBy("day")
+    offsets = per_day.select(
+        *day_key,
         F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
-        F.lead("first_at").over(across).alias("next_slice_at"),
+        F.lead("first_at").over(across).alias("next_day_at"),
     )
-    joined = ranked.join(offsets, slice_key, "inner")
-    valid_to = F.coalesce(F.col("local_next"), F.col("next_slice_at"))
-    return joined.select(
+    valid_to = F.coalesce("next_that_day", "next_day_at")
+    return ranked.join(offsets, day_key).select(
         *RECEIVABLE_KEY,
-        (F.col("local_no") + F.col("offset")).cast("int").alias("version_no"),
+        (F.col("day_no") + F.col("offset")).cast("int").alias("version_no"),
         F.col("changed_at").alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
@@ -308,7 +298,8 @@ select * from r where len(reasons) > 0
 
 def gl_subledger_reconciliation(gl: DataFrame, items: DataFrame, year: int = 2026) -> DataFrame:
     """Ledger balance of the receivable reconciliation accounts against the open subledger items."""
-    accounts = broadcast_if_small(items.select(F.col("hkont").alias("racct")).distinct())
+    # No size check: it would read all items once more. Spark broadcasts the accounts by their measured bytes.
+    accounts = items.select(F.col("hkont").alias("racct")).distinct()
     ledger = (
         gl.where(actual_leading() & (F.col("ryear") == year))
         .join(accounts, "racct", "left_semi")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lakestage.functions.receivables import RECEIVABLE_KEY
 from lakestage.operators.keys import with_staging_key
 from lakestage.operators.reconcile import column_diff_by_key, missing_rows, row_counts_by_side, two_way_counts
-from lakestage.operators.sizing import broadcast_if_small
 from lakestage.operators.sql import register
 from lakestage.plans.tables import load
 from lakestage.sources.files import parquet_tables
@@ -150,9 +149,7 @@ select *, source_rows = lake_rows and source_dmbtr = lake_dmbtr as equal from a
 
 def lake_freshness_by_company(source: DataFrame, lake: DataFrame) -> DataFrame:
     """Per company: latest change time in source and lake, and source rows changed since the lake's."""
-    lake_latest = broadcast_if_small(
-        lake.groupBy(F.col("bukrs").alias("lake_bukrs")).agg(F.max("changed_at").alias("lake_latest"))
-    )
+    lake_latest = lake.groupBy(F.col("bukrs").alias("lake_bukrs")).agg(F.max("changed_at").alias("lake_latest"))
     rows = source.select("bukrs", "changed_at").join(
         lake_latest, F.col("bukrs").eqNullSafe(F.col("lake_bukrs")), "left"
     )

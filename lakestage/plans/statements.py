@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 from lakestage.functions.ledger import actual_leading, hsl_movement, hsl_total
 from lakestage.functions.text import clean_text, trim_ws
 from lakestage.operators.hierarchy import ancestor_closure
-from lakestage.operators.ranges import buckets_spanned, key_bucket, within_ranges
+from lakestage.operators.ranges import after, buckets_spanned, key_bucket, shared_start, within_ranges
 from lakestage.operators.sizing import broadcast_if_small, is_small
 from lakestage.plans.tables import load
 
 DEC38 = "decimal(38,2)"
-# Item lists of one statement version are expanded per company from a literal
-# array; versions larger than this are refused rather than shipped through the driver.
-MAX_ITEMS_PER_VERSION = 100_000
 
 
 def _ranges(fs_item_accounts: DataFrame) -> DataFrame:
@@ -58,17 +55,11 @@ def account_balances(gl: DataFrame) -> DataFrame:
 def unassigned_accounts(gl: DataFrame, fs_item_accounts: DataFrame) -> DataFrame:
     """Accounts with a non-zero balance that no range of a statement version covers."""
     balances = account_balances(gl).where(F.col("balance") != 0)
-    ranges = _ranges(fs_item_accounts)
-    covered = within_ranges(balances.select("racct"), "racct", ranges).select("versn", "racct").distinct()
-    listed = fs_item_accounts.select("versn").distinct().limit(MAX_ITEMS_PER_VERSION + 1).collect()
-    if len(listed) > MAX_ITEMS_PER_VERSION:
-        raise ValueError("too many statement versions to expand per account")
-    names = sorted(r.versn for r in listed)
-    if not names:
-        return balances.select(F.lit(None).cast("string").alias("versn"), "racct",
-                               F.col("balance").cast(DEC38)).limit(0)
-    candidates = balances.select(F.explode(F.array(*[F.lit(v) for v in names])).alias("versn"), "racct", "balance")
-    return candidates.join(covered, ["versn", "racct"], "left_anti").select(
+    hits = within_ranges(balances, "racct", _ranges(fs_item_accounts), how="left")
+    covered = hits.groupBy("racct", "balance").agg(F.collect_set("versn").alias("covered_by"))
+    # Every account is judged under every version: that product is the report before its filter.
+    versions = fs_item_accounts.select("versn").distinct()
+    return covered.crossJoin(versions).where(~F.array_contains("covered_by", F.col("versn"))).select(
         "versn", "racct", F.col("balance").cast(DEC38).alias("balance")
     )
 
@@ -97,11 +88,13 @@ def overlapping_account_ranges(fs_item_accounts: DataFrame) -> DataFrame:
     valid = fs_item_accounts.where(F.col("vonkt") <= F.col("bilkt")).select(
         "versn", "ergsl", "vonkt", "bilkt", (F.col("soll") == "X").alias("s"), (F.col("haben") == "X").alias("h")
     ).distinct()
+    start = shared_start(valid)
+    lo, hi = after(F.col("vonkt"), start), after(F.col("bilkt"), start)
     spans = valid.select(
         *[F.col(c).alias(f"{c}_a") for c in valid.columns],
-        F.explode(buckets_spanned(F.col("vonkt"), F.col("bilkt"))).alias("bucket"),
+        F.explode(buckets_spanned(lo, hi)).alias("bucket"),
     )
-    starts = valid.select(*[F.col(c).alias(f"{c}_b") for c in valid.columns], key_bucket(F.col("vonkt")).alias("bucket"))
+    starts = valid.select(*[F.col(c).alias(f"{c}_b") for c in valid.columns], key_bucket(lo).alias("bucket"))
     inside = (
         (F.col("versn_a") == F.col("versn_b"))
         & (F.col("vonkt_a") <= F.col("vonkt_b"))
@@ -186,32 +179,25 @@ def fs_hierarchy_integrity(fs_items: DataFrame, fs_versions: DataFrame) -> DataF
     )
 
 
-def _item_amounts(received: DataFrame, fs_items: DataFrame, version: str, group_cols: list[str]) -> DataFrame:
-    """Sum what each item receives over its whole subtree, per ``group_cols``."""
-    pairs, _ = ancestor_closure(fs_items.where(F.col("versn") == version))
-    closure = broadcast_if_small(pairs.select(F.col("n").alias("ergsl"), F.col("a").alias("ancestor")))
-    return (
-        received.join(closure, "ergsl", "inner")
-        .groupBy(*group_cols, F.col("ancestor").alias("ergsl"))
-        .agg(F.sum("amount").alias("amount"))
-    )
-
-
-def _version_items(fs_items: DataFrame, version: str, extra_filter=None) -> list[str]:
-    items = fs_items.where(F.col("versn") == version)
-    if extra_filter is not None:
-        items = items.where(extra_filter)
-    listed = items.select("ergsl").distinct().limit(MAX_ITEMS_PER_VERSION + 1).collect()
-    if len(listed) > MAX_ITEMS_PER_VERSION:
-        raise ValueError(f"statement version {version} has too many items to expand per company")
-    return sorted(r.ergsl for r in listed)
-
+def _statement(values: DataFrame, fs_items: DataFrame, ranges: DataFrame, version: str, group_cols: list[str],
+               shown: DataFrame) -> DataFrame:
+    """The amount of every ``shown`` item for every group of ``values``, over the item's whole subtree.
 
-def _taken(values: DataFrame, key: str, ranges: DataFrame) -> DataFrame:
-    """Each value delivered to the item of every range that takes it (debit side > 0, credit side < 0)."""
-    hits = within_ranges(values, key, ranges)
+    A value goes to the item of every range that takes it (debit side > 0, credit side < 0). Groups
+    whose values no range takes stay in the joins, so one pass over the ledger also lists the groups.
+    """
+    hits = within_ranges(values, "racct", _ranges(ranges.where(F.col("versn") == version)), how="left")
     takes = (F.col("takes_debit") & (F.col("value") > 0)) | (F.col("takes_credit") & (F.col("value") < 0))
-    return hits.where(takes)
+    received = hits.select(*group_cols, "value", F.when(takes, F.col("ergsl")).alias("taker"))
+    pairs, _ = ancestor_closure(fs_items.where(F.col("versn") == version))
+    closure = broadcast_if_small(pairs.select(F.col("n").alias("taker"), F.col("a").alias("ancestor")))
+    amounts = received.join(closure, "taker", "left").groupBy(*group_cols, "ancestor").agg(F.sum("value").alias("amount"))
+    entry = F.when(F.col("ancestor").isNotNull(), F.struct("ancestor", "amount"))
+    per_group = amounts.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(entry)).alias("amounts"))
+    # A statement shows all its items for every group.
+    return per_group.crossJoin(shown.select("ergsl").distinct()).select(
+        *group_cols, "ergsl", F.coalesce(F.try_element_at("amounts", F.col("ergsl")), F.lit(0)).cast(DEC38).alias("amount")
+    )
 
 
 def fs_statement_rollup(gl: DataFrame, fs_items: DataFrame, fs_item_accounts: DataFrame,
@@ -219,31 +205,15 @@ def fs_statement_rollup(gl: DataFrame, fs_items: DataFrame, fs_item_accounts: Da
     """Balance sheet and income statement per company for one year, summed up the item tree."""
     rows = gl.where(actual_leading() & (F.col("ryear") == year))
     balances = rows.groupBy("bukrs", "racct").agg(F.sum(hsl_total()).alias("value"))
-    ranges = _ranges(fs_item_accounts.where(F.col("versn") == version))
-    received = _taken(balances, "racct", ranges).select("bukrs", "ergsl", F.col("value").alias("amount"))
-    amounts = _item_amounts(received, fs_items, version, ["bukrs"])
-    companies = rows.select("bukrs").distinct()
-    items = _version_items(fs_items, version)
-    grid = companies.select("bukrs", F.explode(F.array(*[F.lit(i) for i in items])).alias("ergsl"))
-    return grid.join(amounts, ["bukrs", "ergsl"], "left").select(
-        "bukrs", "ergsl", F.coalesce(F.col("amount"), F.lit(0)).cast(DEC38).alias("amount")
-    )
+    return _statement(balances, fs_items, fs_item_accounts, version, ["bukrs"], fs_items.where(F.col("versn") == version))
 
 
 def income_statement_by_company(gl: DataFrame, fs_items: DataFrame, fs_item_accounts: DataFrame,
                                 version: str = "DRE1", max_level: int = 1) -> DataFrame:
     """Income statement per company and year at the top levels of a P&L statement version."""
-    rows = gl.where(actual_leading())
-    movements = rows.groupBy("bukrs", "ryear", "racct").agg(F.sum(hsl_movement()).alias("value"))
-    ranges = _ranges(fs_item_accounts.where(F.col("versn") == version))
-    received = _taken(movements, "racct", ranges).select("bukrs", "ryear", "ergsl", F.col("value").alias("amount"))
-    amounts = _item_amounts(received, fs_items, version, ["bukrs", "ryear"])
-    periods = rows.select("bukrs", "ryear").distinct()
-    items = _version_items(fs_items, version, F.col("stufe") <= max_level)
-    grid = periods.select("bukrs", "ryear", F.explode(F.array(*[F.lit(i) for i in items])).alias("ergsl"))
-    return grid.join(amounts, ["bukrs", "ryear", "ergsl"], "left").select(
-        "bukrs", "ryear", "ergsl", F.coalesce(F.col("amount"), F.lit(0)).cast(DEC38).alias("amount")
-    )
+    movements = gl.where(actual_leading()).groupBy("bukrs", "ryear", "racct").agg(F.sum(hsl_movement()).alias("value"))
+    shown = fs_items.where((F.col("versn") == version) & (F.col("stufe") <= max_level))
+    return _statement(movements, fs_items, fs_item_accounts, version, ["bukrs", "ryear"], shown)
 
 
 def _first_text(texts: DataFrame, keys: list[str], text_col: str, languages: list[str],

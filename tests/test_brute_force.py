@@ -74,13 +74,13 @@ def test_staging_key_audit_and_composite_keys(spark, data_dir, folder):
             )
 
 
-def test_version_history_of_a_hot_line_split_over_partitions(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_version_history_of_a_hot_line_split_over_days(spark, reuse):
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     from lakestage.plans.receivables import receivable_version_history
 
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     base = dt.datetime(2025, 1, 1)
     rows = []
     # One made-up line carries 600 versions (most of the rows); a few other lines carry one or two.
@@ -91,7 +91,7 @@ def test_version_history_of_a_hot_line_split_over_partitions(spark):
     schema = "bukrs string, belnr string, gjahr int, buzei int, changed_at timestamp_ntz, augdt date"
     df = spark.createDataFrame(rows, schema)
     got = {(r.bukrs, r.belnr, r.version_no): (r.valid_from, r.valid_to, r.is_current, r.augdt)
-           for r in receivable_version_history(df, partitions=8).collect()}
+           for r in receivable_version_history(df).collect()}
     want = {}
     by_key = defaultdict(list)
     for r in set(rows):
@@ -102,8 +102,7 @@ def test_version_history_of_a_hot_line_split_over_partitions(spark):
             nxt = versions[i + 1][4] if i + 1 < len(versions) else None
             want[(key[0], key[1], i + 1)] = (r[4], nxt, nxt is None, r[5])
     assert got == want
-    slices = receivable_version_history(df, partitions=8)
-    assert slices.where(F.col("belnr") == "0000000001").count() == 600
+    spark.conf.unset("spark.sql.exchange.reuse")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -205,10 +204,10 @@ def test_version_history_property(spark):
     @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
     @given(versions=st.lists(version, max_size=25))
     def check(versions):
-        rows = [("C1", b, 2025, 1, base + dt.timedelta(hours=h), None if a is None else dt.date(2025, 2, 1 + a))
+        rows = [("C1", b, 2025, 1, base + dt.timedelta(hours=9 * h), None if a is None else dt.date(2025, 2, 1 + a))
                 for b, h, a in versions]
         got = sorted((r.belnr, r.version_no, r.valid_from, r.valid_to, r.is_current, r.augdt)
-                     for r in receivable_version_history(spark.createDataFrame(rows, schema), partitions=4).collect())
+                     for r in receivable_version_history(spark.createDataFrame(rows, schema)).collect())
         want = []
         by_key = defaultdict(set)
         for r in rows:

@@ -67,3 +67,17 @@ def test_range_join_property(spark):
         assert got == want
 
     check()
+
+
+def test_zero_padded_accounts_spread_over_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from lakestage.operators.ranges import after, key_bucket, shared_start, within_ranges
+
+    keys = spark.range(0, 90_000, 100).select(F.format_string("%010d", "id").alias("acct"))
+    ranges = spark.createDataFrame([("a", "0000001000", "0000049999"), ("b", "0000050000", "0000089999")], "item string, vonkt string, bilkt string")
+    start = shared_start(ranges)
+    assert start == "00000"
+    assert keys.select(key_bucket(after(F.col("acct"), start))).distinct().count() == 900
+    hits = within_ranges(keys, "acct", ranges, how="left").groupBy("item").count().collect()
+    assert {r.item: r["count"] for r in hits} == {None: 10, "a": 490, "b": 400}
