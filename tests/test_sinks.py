@@ -205,3 +205,27 @@ def test_vacuum_can_delete_through_hadoop_from_the_driver(spark, folder):
     stale = len(data_files(f"{folder}/run-1"))
     assert vacuum(spark, folder, delete_on="driver") == stale
     assert data_files(f"{folder}/run-1") == [] and len(data_files(f"{folder}/run-2")) >= 1
+
+
+def test_an_upsert_stopped_between_deleting_and_replacing_loses_no_row(spark, folder, monkeypatch):
+    import shutil
+
+    from lakestage.sinks import upsert as module
+
+    schema = "k int, p int, t int"
+
+    def merge(rows):
+        module.upsert_partitioned(spark, folder, spark.createDataFrame(rows, schema), ["k", "p"], [F.col("t")], "p")
+
+    def stopped(*args, **kwargs):
+        shutil.rmtree(f"{folder}/p=1")
+        raise OSError("stopped here by the test")
+
+    merge([(1, 1, 1), (2, 1, 1), (3, 2, 1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(module, "overwrite", stopped)
+        with pytest.raises(OSError):
+            merge([(1, 1, 2)])
+    merge([(4, 2, 1)])
+    stored = module.read_partitioned(spark, folder, spark.createDataFrame([], schema).schema)
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, 1, 2), (2, 1, 1), (3, 2, 1), (4, 2, 1)]
