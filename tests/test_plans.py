@@ -76,10 +76,9 @@ def test_no_nested_loop_or_cartesian_joins(spark, sf):
     # These reports show every item or version for every company or account.
     products = {"run_unassigned_accounts", "run_fs_statement_rollup", "run_income_statement_by_company"}
     for job in _read_only_jobs():
-        if job.__name__ in products:
-            continue
-        text = formatted(job(spark, sf))
-        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
+        nodes = [line for line in formatted(job(spark, sf)).splitlines() if line.startswith("(")]
+        found = sum("BroadcastNestedLoopJoin" in n or "CartesianProduct" in n for n in nodes)
+        assert found == (job.__name__ in products), job.__name__
 
 
 def test_broadcast_bound_is_a_session_setting(spark, sf):
