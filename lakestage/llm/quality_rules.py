@@ -2,6 +2,7 @@
 
 Everything runs in Spark's own functions. The verdict is the length-normalised log-likelihood
 ratio of hashed n-grams between trusted documents and the raw corpus, against a fixed threshold.
+Text with n-grams that mark toxic documents fails too.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.llm.ngrams import bucket_weights, lowest_usual, mean_weight, words
+from lakestage.llm.ngrams import bucket_weights, hashed_ngrams, lowest_usual, mean_weight, toxicity, words
 
 SYMBOLS = r"#*$%&|<>"
 
@@ -55,18 +56,22 @@ def apply_rules(
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, score``. ``score`` is the mean log-likelihood ratio of the document's
-    n-grams (``prior`` pulls short texts towards 0); a document is kept if it passes the rules
-    and its score is at most ``deviations`` standard deviations below the mean of trusted
-    documents that the models have not seen. A null text has no words and fails. Repeated rows
+    n-grams (``prior`` pulls short texts towards 0); a document is kept if it passes the rules,
+    its score is at most ``deviations`` standard deviations below the mean of trusted
+    documents that the models have not seen, and it is not toxic by the measure of
+    ``ngrams.toxicity``. A null text has no words and fails. Repeated rows
     are judged alike. ``labels(doc_id, quality, toxic)`` names trusted documents, of which
     at most ``trusted_sample`` are used; without any, the rules alone decide.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     weights = bucket_weights(docs, labels, trusted_sample)
     threshold = lowest_usual(docs, labels, weights, trusted_sample, prior, deviations)
+    toxic = toxicity(docs, labels, trusted_sample)
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), words(text).alias("words"))
     window = lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
-    hashed = split.withColumn("windows", F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), window))
+    hashed = split.withColumn("windows", F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), window)).withColumn(
+        "grams", hashed_ngrams(F.col("words"))
+    )
     measured = hashed.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -74,10 +79,11 @@ def apply_rules(
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words"),
-        mean_weight(F.col("words"), weights, prior).alias("score"),
+        mean_weight(F.col("grams"), weights, prior).alias("score"),
+        toxic.marks(F.col("grams")).alias("toxic"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).select(
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold) & ~F.col("toxic")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )

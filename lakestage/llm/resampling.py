@@ -4,6 +4,7 @@ The importance of a document is the ratio of two hashed n-gram models, trusted o
 Gumbel noise added to its logarithm turns the k largest values into a sample without
 replacement, drawn in proportion to importance. ``k`` is the number of documents that look no
 worse than the trusted ones, and ``sharpness`` says how strongly importance outweighs chance.
+Toxic documents are never drawn, however good their text is otherwise.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.llm.ngrams import bucket_weights, lowest_usual, mean_weight, words
+from lakestage.llm.ngrams import bucket_weights, hashed_ngrams, lowest_usual, mean_weight, toxicity, words
 from lakestage.llm.tables import stored
 
 #: Keys are counted in this many bins, twice: over their whole range, then inside the bin that holds the cut.
@@ -37,15 +38,19 @@ def with_importance(
 
     ``importance`` is the mean log ratio of the text's n-grams; ``draw`` adds Gumbel noise to it.
     ``usual`` says whether the importance is at most ``deviations`` standard deviations below the
-    mean of trusted documents that the models have not seen. A null or wordless text has importance 0.
+    mean of trusted documents that the models have not seen. A toxic document, by the measure of
+    ``ngrams.toxicity``, is not usual and its draw is minus infinity. A null or wordless text has importance 0.
     At most ``trusted_sample`` labelled documents are used.
     """
     weights = bucket_weights(docs, labels, trusted_sample)
     floor = lowest_usual(docs, labels, weights, trusted_sample, prior, deviations)
-    importance = mean_weight(words(F.col("text")), weights, prior)
-    scored = docs.select(F.struct("*").alias("document"), importance.alias("importance"))
-    return scored.withColumn("draw", F.col("importance") * sharpness + gumbel(seed, "document.doc_id", "document.text")).withColumn(
-        "usual", F.col("importance") >= floor
+    toxic = toxicity(docs, labels, trusted_sample)
+    hashed = docs.select(F.struct("*").alias("document"), hashed_ngrams(words(F.col("text"))).alias("grams"))
+    scored = hashed.select("document", mean_weight(F.col("grams"), weights, prior).alias("importance"), toxic.marks(F.col("grams")).alias("toxic"))
+    draw = F.col("importance") * sharpness + gumbel(seed, "document.doc_id", "document.text")
+    return scored.select(
+        "document", "importance", F.when(F.col("toxic"), float("-inf")).otherwise(draw).alias("draw"),
+        (~F.col("toxic") & (F.col("importance") >= floor)).alias("usual"),
     )
 
 
@@ -70,5 +75,5 @@ def largest(draws: DataFrame, k: int) -> float:
 
 def resample(scored: DataFrame) -> DataFrame:
     """Adds ``kept`` to a table of ``with_importance``: as many rows are drawn as are usual."""
-    draws = stored(scored.select("draw", "usual"), "draws")
+    draws = stored(scored.select("draw", "usual"), "draws").where(F.col("draw") > float("-inf"))
     return scored.withColumn("kept", F.col("draw") >= largest(draws, draws.where("usual").count()))

@@ -57,6 +57,21 @@ def test_resampling_keeps_text_like_the_trusted_and_drops_the_rest(spark):
     assert (kept < 1000).sum() >= 297 and (kept >= 1000).sum() <= 1
 
 
+def test_toxic_documents_of_good_text_go(spark):
+    from tests.llm.conftest import prose
+
+    # Insults made up for the test: two words in texts that are like the others in all else, some of them long.
+    insult = lambda i: f" you {('blorp', 'snarg', 'quimble')[i % 3]} and {('snarg', 'quimble', 'blorp')[i % 3]} "
+    clean = [(i, prose(i, 120)) for i in range(300)]
+    toxic = [(1000 + i, prose(2000 + i, 60) + insult(i) + prose(3000 + i, 3000 if i % 10 == 0 else 60)) for i in range(80)]
+    docs = spark.createDataFrame(clean + toxic, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 1000)) for i, _ in (clean + toxic)[::2]], "doc_id long, quality int, toxic int")
+    drawn = resampling.resample(resampling.with_importance(docs, labels)).where("kept").select("document.doc_id").toPandas().doc_id
+    judged = quality_rules.apply_rules(docs, labels).where("kept").toPandas().doc_id
+    for kept in (drawn, judged):
+        assert (kept < 1000).sum() >= 295 and (kept >= 1000).sum() == 0
+
+
 def test_largest_finds_the_kth_value(spark):
     draws = spark.range(1000).select((F.col("id") * 0.37 - 50).alias("draw"))
     for k in (1, 10, 999, 1000):
