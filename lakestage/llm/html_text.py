@@ -52,22 +52,32 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+#: Words of class names such as comments-open or has-sidebar, which tell what a page has and not what the element is.
+STATES = set("allow closed disabled enabled has no open with without".split())
 
 
 def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in BOILERPLATE or (tag == "header" and not in_article):
         return True
-    if tag in ("html", "body", "main", "article") and "comment" not in attributes.lower():
+    if not attributes or tag in ("html", "body", "main"):
         return False
-    if not attributes:
-        return False
-    words = {w.lower() for names in NAMES.findall(attributes) for w in NAME_WORD.findall(names)}
+    given: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        given.setdefault(name.lower(), value.strip("\"'"))
+    words = set()
+    for name in ("class", "role") if tag in PROSE else ("class", "id", "role"):
+        for part in given.get(name, "").split():
+            found = {w.lower() for w in NAME_WORD.findall(part)}
+            if not found & STATES:
+                words |= found
+    if tag == "article":
+        return bool(words & {"comment", "comments"})
     if words & BOILERPLATE_NAMES or ("header" in words and not in_article):
         return True
-    return bool(HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", lambda m: m[0] if ":" in m[0] else "", attributes)))
+    return "hidden" in given or given.get("aria-hidden", "").strip().lower() == "true" or bool(NOT_SHOWN.search(given.get("style", "")))
 
 
 class Element:

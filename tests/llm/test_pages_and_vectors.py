@@ -18,6 +18,16 @@ def test_article_without_boilerplate():
     assert text_of(page) == "Title & co\n\nOne two its\n\nThree <b>\n\na\n\nb"
 
 
+def test_common_attributes_do_not_hide_an_article():
+    for shown in ("style='overflow:hidden'", "aria-hidden=false", "data-note='hidden'", "class='has-sidebar'"):
+        assert text_of(f"<div {shown}><p>Story</p></div>") == "Story"
+    for hidden in ("hidden", "aria-hidden='true'", "style='color:red; display: none'", "class='sidebar'"):
+        assert text_of(f"<div {hidden}><p>Gone</p></div><p>Story</p>") == "Story"
+    assert text_of("<body class='comments-open'><article class='post comments-open'><p>Story</p></article></body>") == "Story"
+    assert text_of("<main><p>Story</p><article class=comment><p>Reply</p></article></main>") == "Story"
+    assert text_of("<article><h2 id='related-work'>Related work</h2><p id=search-results>Found</p></article>") == "Related work\n\nFound"
+
+
 def test_odd_markup():
     assert text_of("") == "" and text_of("a < b and 3 > 2") == "a < b and 3 > 2"
     assert text_of("<p>open <b>never <p>closed") == "open never\n\nclosed"
