@@ -1,8 +1,8 @@
 """Main text of web pages, freed of what their site repeats.
 
 One parse per page yields its text blocks and a hash for every container element
-among them. Spark counts on how many pages of a host each hash occurs; subtrees that
-recur across many pages of their host are the site's template and are deleted.
+among them. Spark counts on how many different pages of a host each hash occurs; subtrees that
+recur across a good share of them are the site's template and are deleted.
 What marks itself as boilerplate (navigation, adverts, forms, scripts, reader comments
 and the like, by element or by class, id or role) goes at parsing, because its words
 may differ from page to page.
@@ -194,15 +194,16 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def extract_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, share: float = 0.05, min_pages: int = 3) -> DataFrame:
     """Main text of every page of ``pages(page_id, url, html)``.
 
     Returns ``page_id, url, text, n_chars``, one row for each input row. Blocks are joined
     by two line breaks; character references are decoded and white space inside a block
     becomes one space. A null, empty or textless page has an empty text. Pages without a
-    host form one host of their own. A container whose content occurs on ``min_pages``
-    pages of its host is deleted as part of the site's template; in an article only
-    containers without prose can be.
+    host form one host of their own. A container whose content occurs on ``share`` of the
+    different pages of its host, and on ``min_pages`` at least, is deleted as part of the site's
+    template; in an article only containers without prose can be. Pages with the same text count
+    once, so a page served under many addresses does not become a template.
     """
     given = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), host_of(F.col("url")).alias("host"), F.col("html").cast("string")
@@ -210,8 +211,11 @@ def extract_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     parsed = stored(
         given.mapInArrow(parse_pages, PARSED).withColumn("row", F.monotonically_increasing_id()), "page-blocks"
     )
-    seen = parsed.select("row", "host", F.inline("containers"))
-    template = seen.groupBy("host", "digest").count().where(F.col("count") >= min_pages).drop("count")
+    page = F.xxhash64("blocks").alias("page")
+    sizes = parsed.select("host", page).groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    seen = parsed.select("row", "host", page, F.inline("containers"))
+    often = seen.groupBy("host", "digest").agg(F.count_distinct("page").alias("on")).where(F.col("on") >= min_pages)
+    template = often.join(sizes, "host").where(F.col("on") >= share * F.col("pages")).select("host", "digest")
     cuts = (
         seen.join(template, ["host", "digest"], "left_semi")
         .groupBy("row")

@@ -42,6 +42,17 @@ def test_what_a_site_repeats_is_deleted(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_templates_are_told_by_their_share_of_different_pages(spark):
+    story = "<div><p>One story under many addresses</p></div>"
+    rows = [(i, f"http://big.example/{i}", f"<p>Page {i}</p>") for i in range(300)]
+    rows += [(1000 + i, f"http://big.example/story?from={i}", story) for i in range(12)]
+    rows += [(2000 + i, f"http://big.example/print/{i}", f"{story}<p>Visit {i}</p>") for i in range(12)]
+    rows += [(3000 + i, f"http://small.example/{i}", f"<div>Our shop</div><p>Page {i}</p>") for i in range(4)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1003] == "One story under many addresses" and found[2003] == "One story under many addresses\n\nVisit 3"
+    assert found[3001] == "Page 1"
+
+
 def test_hilbert_neighbours_differ_in_one_cell():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(cells, 3)
