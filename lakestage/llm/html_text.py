@@ -183,8 +183,7 @@ def parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html in batch.column(3):
             blocks, containers = page_blocks(html.as_py() or "")
             texts.append(blocks)
-            signed = {d - (1 << 64) if d >> 63 else d: (a, b) for d, a, b in containers}
-            found.append([{"digest": d, "first": a, "end": b} for d, (a, b) in signed.items()])
+            found.append([{"digest": d - (1 << 64) if d >> 63 else d, "first": a, "end": b} for d, a, b in containers])
         arrays = [*batch.columns[:3], pa.array(texts, pa.list_(pa.string())), pa.array(found, kind)]
         yield pa.record_batch(arrays, ["page_id", "url", "host", "blocks", "containers"])
 

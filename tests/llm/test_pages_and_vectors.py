@@ -53,6 +53,12 @@ def test_templates_are_told_by_their_share_of_different_pages(spark):
     assert found[3001] == "Page 1"
 
 
+def test_a_template_is_deleted_wherever_it_stands_on_a_page(spark):
+    rows = [(i, f"http://a.example/{i}", f"<div>Our shop</div><p>Story {i}</p><div>Our shop</div>") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in html_text.extract_text(pages).collect()} == {f"Story {i}" for i in range(12)}
+
+
 def test_hilbert_neighbours_differ_in_one_cell():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(cells, 3)
