@@ -156,14 +156,25 @@ def summarise(found: DataFrame) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(F.array_join(base, ","), 256).alias("base_sha256"), F.array_join(everything, ",").alias("spans"))
 
 
+def merged(spans: Column) -> Column:
+    """``spans(start, end, kind)`` in order, overlapping ones joined into one of the first one's kind."""
+
+    def step(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["kind"].alias("kind"))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+        return F.when((F.size(done) > 0) & (span["start"] < last["end"]), joined).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start:int,end:int,kind:string>>"), step)
+
+
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each of ``spans(start, end, kind)`` replaced by its kind in angle brackets; of overlapping ones the first counts."""
-    step = lambda s, x: F.when(
-        x["start"] >= s["at"],
-        F.struct(x["end"].alias("at"), F.concat(s["text"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit("<"), x["kind"], F.lit(">")).alias("text")),
-    ).otherwise(s)
+    """``text`` with each of ``spans(start, end, kind)`` replaced by its kind in angle brackets; overlapping ones are replaced as one."""
+    step = lambda s, x: F.struct(
+        x["end"].alias("at"), F.concat(s["text"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit("<"), x["kind"], F.lit(">")).alias("text")
+    )
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(F.sort_array(spans), start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.aggregate(merged(spans), start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
 
 
 def mask(docs: DataFrame) -> DataFrame:

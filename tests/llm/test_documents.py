@@ -183,6 +183,13 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert personal_data.mask(texts.where("doc_id < 20")).first().text == "please mobile: <phone> today"
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Numbers and names made up for the test.
+    texts = ["call +49 170 1234567 99jane@example.com now", "a@b.example and 10.0.0.1", "10.0.0.1@b.example, c@d.example"]
+    masked = personal_data.mask(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == ["call <phone> now", "<email> and <ip>", "<ip>, <email>"]
+
+
 def test_backoff_model(docs):
     given = [(r.doc_id, [*WORD.findall((r.text or "").translate(LOWER)), None]) for r in docs.collect()]
     held = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 5 == 1
