@@ -39,15 +39,18 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 def byte_bpe_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
-    """An encoder giving the ids of a byte-level BPE ``tokenizers`` JSON file, special tokens as plain text.
+    """An encoder giving the ids of a byte-level BPE ``tokenizers`` JSON file.
 
     The ids equal those of the ``tokenizers`` library; encoding runs in ``tiktoken``,
-    which is several times as fast.
+    which is several times as fast. Only texts that contain one of the file's added tokens, such as
+    an end-of-text mark, go to the library itself.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
-    vocab = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
+    library = Tokenizer.from_file(tokenizer_file)
+    vocab = library.get_vocab(with_added_tokens=False)
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in set(printable)]
     as_byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(other)}
@@ -61,7 +64,13 @@ def byte_bpe_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
         for name, pattern in (("exact", SPLIT), ("single", SPLIT_SINGLE_SPACED))
     )
     repeated_space = re.compile(r"\s\s").search
-    return lambda text: (exact if repeated_space(text) else single)._core_bpe.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added):
+            return library.encode(text, add_special_tokens=False).ids
+        return (exact if repeated_space(text) else single)._core_bpe.encode_ordinary(text)
+
+    return encode
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:

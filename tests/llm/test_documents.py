@@ -96,8 +96,7 @@ def test_encoder_equals_the_tokenizers_library(odd_texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encode, library = packing.byte_bpe_encoder(path), Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    for text in [t or "" for t in odd_texts] + ["a  b\n\n c <|endoftext|> x", "  ", "don't I'LL 1²３\x85\x85 zz"]:
+    for text in [t or "" for t in odd_texts] + ["a  b\n\n c <|endoftext|> x", "<|endoftext|>", "<|endoftext |>", "  ", "don't I'LL 1²３\x85\x85 zz"]:
         assert list(encode(text)) == library.encode(text, add_special_tokens=False).ids
 
 
