@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lakestage.llm import packing, personal_data, repeated_text, resampling, similar_sets
 from lakestage.llm.tables import read, stored
 
-#: Shortest repeated passage that is removed, in bytes: less than 50 words of any of the languages.
-PASSAGE_BYTES = 250
+#: Shortest repeated passage that is removed, in bytes. The shortest 51 words in a row that ordinary text had, of
+#: eight million such stretches in four languages, took 231.
+PASSAGE_BYTES = 225
 
 
 def with_text(documents: DataFrame, columns: list[str], text) -> DataFrame:

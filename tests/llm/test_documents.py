@@ -147,6 +147,19 @@ def test_repeated_strings_are_removed_byte_by_byte(docs):
     assert rows(found) == sorted(expected, key=str)
 
 
+def test_repeated_passages_of_short_words_are_cut(spark):
+    import random
+
+    import corpus_pipeline
+    from tests.llm.conftest import prose
+
+    pick = random.Random(5)
+    passage = " ".join("".join(pick.choices("abcdefghij", k=3 + i % 2)) for i in range(51))  # made up for the test
+    rows = [(i, f"{prose(10 + i, 60)} {passage} {prose(20 + i, 60)}", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert not any(passage[5:-5] in r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())
+
+
 #: Identifiers made up for the test.
 PERSONAL = [
     "a@b.co_x@d.com e@f.g🙂 +1 (499) 555-6503", "  1.2.3.4.5.6.7.8 999.1.1.1 001.2.3.4", "4754543480058766 4754 5434 8005 8766, 4754--5434",
