@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.llm import (
-    backoff_model, html_text, neighbours, packing, personal_data, piece_lattice, quality_rules, repeated_text, resampling, similar_sets,
+    backoff_model, centroids, chat_format, html_text, neighbours, packing, personal_data, piece_lattice, quality_rules, repeated_text,
+    resampling, similar_sets, token_alignment,
 )
 from lakestage.llm.tables import read, stored
 
@@ -63,3 +64,18 @@ def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(read(spark, root, "pages"))
+
+
+def format_chats(turns: DataFrame) -> DataFrame:
+    """Every conversation's turns and learned texts, as read back from its formatted text."""
+    return chat_format.summarise(chat_format.format_conversations(turns))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document's bytes."""
+    return token_alignment.align(read(spark, root, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among 16, after three rounds."""
+    return centroids.cluster(read(spark, root, "embeddings"))
