@@ -1,25 +1,21 @@
 """Assigning keys to the ranges that contain them (account ranges of statement items).
 
 A range ``[lo, hi]`` holds a key when ``lo <= key <= hi`` as text; inverted
-ranges (``lo > hi``) hold nothing. The join is an equi-join on a bucket: the
-first ``PREFIX_DIGITS`` characters of the key, after those that all bounds
-begin with, read as a number (zero-padded accounts thus spread over many buckets; keys
-that begin otherwise are in no range). Every range is
-listed under each bucket its bounds span (ranges are compared as text, and for
-equal-length digit prefixes numeric and text order agree), so a key meets
-only the ranges that can hold it, and the exact bounds check runs on those
-pairs alone. Keys whose prefix is not all digits go to bucket -1, under which
-every range is also listed, so no key is missed.
-
-Range tables are small dimension tables: after a measured row count the
-bucketed ranges are broadcast and the keys are never shuffled. A range table
-too large for that is joined by a shuffle on the bucket, where adaptive
-execution splits buckets that hold very many keys.
+ranges (``lo > hi``) hold nothing. The join is an equi-join on digit prefixes: every
+number of a range begins with exactly one of a few prefixes, at most 172 for ten digits
+however wide the range is (``1100000000`` to ``1349999999`` needs ``11``, ``12``, ``130`` to ``134``).
+A range has a row for each of them, a key looks up its own first digits, and the exact
+bounds check runs on those pairs alone.
+
+Bounds that are no numbers of one length cannot be split that way; such ranges meet every key. Keys that
+are no numbers, or shorter than the bounds, meet every range. Both are exceptions in account data.
+
+Range tables are small dimension tables: after a measured row count they are broadcast and the
+keys are never shuffled. A range table too large for that is joined by a shuffle on the prefix.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,39 +23,34 @@ from pyspark.sql import functions as F
 
 from lakestage.operators.sizing import is_small
 
-PREFIX_DIGITS = 4
-_OTHER = -1
-
-
-def shared_start(ranges: DataFrame, lo: str = "vonkt", hi: str = "bilkt") -> str:
-    """The characters that the bounds of all ``ranges`` begin with."""
-    least, most = ranges.where(F.col(lo) <= F.col(hi)).agg(F.min(lo), F.max(hi)).first()
-    return os.path.commonprefix([least or "", most or ""])
+#: Stand where a prefix would: met by every number, by every other key, and by every key that is to be kept.
+_ANY, _OTHER, _KEPT = "", "*", "+"
 
 
-def after(text: Column, start: str) -> Column:
-    """``text`` without its first characters, as many as ``start`` has."""
-    return text.substr(F.lit(len(start) + 1), F.length(text))
+def _is_number(text: Column) -> Column:
+    return text.rlike(r"^[0-9]+\z")
 
 
-def _prefix_is_number(prefix: Column) -> Column:
-    return prefix.rlike(f"^[0-9]{{{PREFIX_DIGITS}}}$")
+def covering_prefixes(lo: Column, hi: Column) -> Column:
+    """The fewest digit prefixes that split the numbers from ``lo`` to ``hi``, two texts of equal length."""
+    size = F.length(lo)
+    digits = F.array(*[F.lit(str(d)) for d in range(10)])
+    # Zeros at the end of lo and nines at the end of hi need no prefixes of their own.
+    lo_used, hi_used = F.length(F.regexp_replace(lo, r"0+\z", "")), F.length(F.regexp_replace(hi, r"9+\z", ""))
+    shared = F.size(F.filter(F.sequence(F.lit(1), size), lambda i: lo.substr(F.lit(1), i) == hi.substr(F.lit(1), i)))
 
+    def at(i: Column) -> Column:
+        before_lo, before_hi = lo.substr(F.lit(1), i - 1), hi.substr(F.lit(1), i - 1)
+        own_lo, own_hi = lo.substr(i, F.lit(1)), hi.substr(i, F.lit(1))
+        between = F.transform(F.filter(digits, lambda d: (d > own_lo) & (d < own_hi)), lambda d: F.concat(before_lo, d))
+        above = F.transform(F.filter(digits, lambda d: (d > own_lo) & (i <= lo_used)), lambda d: F.concat(before_lo, d))
+        below = F.transform(F.filter(digits, lambda d: (d < own_hi) & (i <= hi_used)), lambda d: F.concat(before_hi, d))
+        return F.when(i == shared + 1, between).when(i > shared + 1, F.concat(above, below)).otherwise(F.array().cast("array<string>"))
 
-def buckets_spanned(lo: Column, hi: Column) -> Column:
-    """The numeric buckets whose prefix lies between the bounds' prefixes, plus the catch-all bucket."""
-    lo_p, hi_p = F.substring(lo, 1, PREFIX_DIGITS), F.substring(hi, 1, PREFIX_DIGITS)
-    numeric = F.sequence(lo_p.cast("int"), hi_p.cast("int"))
-    every = F.sequence(F.lit(0), F.lit(10**PREFIX_DIGITS - 1))
-    by_text = F.filter(every, lambda b: F.lpad(b.cast("string"), PREFIX_DIGITS, "0").between(lo_p, hi_p))
-    spanned = F.when(_prefix_is_number(lo_p) & _prefix_is_number(hi_p), numeric).otherwise(by_text)
-    return F.array_union(spanned, F.array(F.lit(_OTHER)))
-
-
-def key_bucket(key: Column) -> Column:
-    """A key's bucket: its first digits as a number, or the catch-all bucket."""
-    prefix = F.substring(key, 1, PREFIX_DIGITS)
-    return F.when(_prefix_is_number(prefix), prefix.cast("int")).otherwise(F.lit(_OTHER))
+    ends = F.array(lo.substr(F.lit(1), F.greatest(lo_used, shared + 1)), hi.substr(F.lit(1), F.greatest(hi_used, shared + 1)))
+    return F.when((lo_used <= shared) & (hi_used <= shared), F.array(lo.substr(F.lit(1), shared))).otherwise(
+        F.array_distinct(F.concat(F.flatten(F.transform(F.sequence(F.lit(1), size), at)), ends))
+    )
 
 
 def within_ranges(
@@ -70,21 +61,33 @@ def within_ranges(
     hi: str = "bilkt",
     equi: Sequence[tuple[str, str]] = (),
     max_broadcast_rows: int | None = None,
-    how: str = "inner",
+    keep_keys: bool = False,
 ) -> DataFrame:
-    """Join of ``keys`` with every range that holds ``key``; ``how="left"`` keeps keys that no range holds.
+    """Join of ``keys`` with every range that holds ``key``.
 
     ``equi`` lists extra ``(key side, range side)`` column pairs that must be
-    equal (for example the chart of accounts). Output columns are those of
+    equal (for example the chart of accounts). With ``keep_keys`` every row of ``keys`` also comes
+    once without a range, so that none is lost. Output columns are those of
     both inputs; name them apart beforehand.
     """
-    start = shared_start(ranges, lo, hi)
-    bucketed = ranges.where(F.col(lo) <= F.col(hi)).withColumn(
-        "__bucket", F.explode(buckets_spanned(after(F.col(lo), start), after(F.col(hi), start)))
-    )
-    keyed = keys.withColumn("__kbucket", F.when(F.col(key).startswith(start), key_bucket(after(F.col(key), start))))
-    cond = (F.col("__kbucket") == F.col("__bucket")) & (F.col(key) >= F.col(lo)) & (F.col(key) <= F.col(hi))
+    low, high = F.col(lo), F.col(hi)
+    splits = _is_number(low) & _is_number(high) & (F.length(low) == F.length(high))
+    prefixes = F.when(splits, covering_prefixes(low, high)).otherwise(F.array(F.lit(_ANY)))
+    split = ranges.where(low <= high).withColumn("__prefix", F.explode(F.concat(prefixes, F.array(F.lit(_OTHER)))))
+    longest, used = split.where(F.col("__prefix") != _OTHER).agg(F.max(F.length(high)), F.collect_set(F.length("__prefix"))).first()
+
+    number = _is_number(F.col(key)) & (F.length(key) >= (longest or 0))
+    own = F.array(*[F.substring(F.col(key), 1, n) for n in sorted(used)]).cast("array<string>")
+    looked_up = F.when(number, own).otherwise(F.array(F.lit(_OTHER)))
+    if keep_keys:
+        looked_up = F.concat(looked_up, F.array(F.lit(_KEPT)))
+        nothing = ranges.sparkSession.createDataFrame([(_KEPT,)], "__prefix string")
+        split = split.unionByName(nothing, allowMissingColumns=True)
+    side = F.broadcast(split) if is_small(split, max_broadcast_rows) else split
+    holds = (F.col(key) >= low) & (F.col(key) <= high)
     for k, r in equi:
-        cond = cond & (F.col(k) == F.col(r))
-    side = F.broadcast(bucketed) if is_small(bucketed, max_broadcast_rows) else bucketed
-    return keyed.join(side, cond, how).drop("__bucket", "__kbucket")
+        holds = holds & (F.col(k) == F.col(r))
+    if keep_keys:
+        holds = holds | (F.col("__prefix") == _KEPT)
+    keyed = keys.withColumn("__looked_up", F.explode(looked_up))
+    return keyed.join(side, (F.col("__looked_up") == F.col("__prefix")) & holds).drop("__prefix", "__looked_up")

@@ -282,29 +282,15 @@ def split_valid(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-QUARANTINE_INVALID_RECEIVABLES_SQL = """
-with r as (
-  select bukrs, belnr, gjahr, buzei, changed_at,
-         list_filter([
-           case when bukrs is null or belnr is null or gjahr is null or buzei is null then 'null_key' end,
-           case when shkzg is null or shkzg not in ('S', 'H') then 'bad_side' end,
-           case when waers is null or not regexp_full_match(waers, '[A-Z]{3}') then 'bad_currency' end,
-           case when dmbtr is null or dmbtr < 0 then 'bad_amount' end], lambda x: x is not null) as reasons
-  from receivable_items
-)
-select * from r where len(reasons) > 0
-"""
-
-
 def gl_subledger_reconciliation(gl: DataFrame, items: DataFrame, year: int = 2026) -> DataFrame:
     """Ledger balance of the receivable reconciliation accounts against the open subledger items."""
-    # No size check: it would read all items once more. Spark broadcasts the accounts by their measured bytes.
-    accounts = items.select(F.col("hkont").alias("racct")).distinct()
+    accounts = items.select(F.col("hkont").alias("account")).distinct()
+    # Summed first: the join then meets one row for each company and account, not the ledger's rows.
     ledger = (
         gl.where(actual_leading() & (F.col("ryear") == year))
-        .join(accounts, "racct", "left_semi")
         .groupBy("bukrs", F.col("racct").alias("account"))
         .agg(F.sum(hsl_total()).alias("gl_balance"))
+        .join(accounts, "account", "left_semi")
     )
     sub = open_balances(items).groupBy("bukrs", F.col("hkont").alias("account")).agg(
         F.sum("amount").alias("open_balance")

@@ -150,14 +150,14 @@ select *, source_rows = lake_rows and source_dmbtr = lake_dmbtr as equal from a
 def lake_freshness_by_company(source: DataFrame, lake: DataFrame) -> DataFrame:
     """Per company: latest change time in source and lake, and source rows changed since the lake's."""
     lake_latest = lake.groupBy(F.col("bukrs").alias("lake_bukrs")).agg(F.max("changed_at").alias("lake_latest"))
-    rows = source.select("bukrs", "changed_at").join(
-        lake_latest, F.col("bukrs").eqNullSafe(F.col("lake_bukrs")), "left"
-    )
+    # Counted first, so that a company with very many rows meets the lake's figure as one row for each change time.
+    changes = source.groupBy("bukrs", "changed_at").agg(F.count(F.lit(1)).alias("n"))
+    rows = changes.join(lake_latest, F.col("bukrs").eqNullSafe(F.col("lake_bukrs")), "left")
     after = F.col("lake_latest").isNull() | (F.col("changed_at") > F.col("lake_latest"))
     return rows.groupBy("bukrs").agg(
         F.max("changed_at").alias("source_latest"),
         F.max("lake_latest").alias("lake_latest"),
-        F.count(F.when(after, 1)).alias("rows_after"),
+        F.coalesce(F.sum(F.when(after, F.col("n"))), F.lit(0)).alias("rows_after"),
     )
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lakestage.functions.ledger import actual_leading, hsl_movement, hsl_total
 from lakestage.functions.text import clean_text, trim_ws
 from lakestage.operators.hierarchy import ancestor_closure
-from lakestage.operators.ranges import after, buckets_spanned, key_bucket, shared_start, within_ranges
-from lakestage.operators.sizing import broadcast_if_small, is_small
+from lakestage.operators.ranges import within_ranges
+from lakestage.operators.sizing import broadcast_if_small
 from lakestage.plans.tables import load
 
 DEC38 = "decimal(38,2)"
@@ -55,7 +55,7 @@ def account_balances(gl: DataFrame) -> DataFrame:
 def unassigned_accounts(gl: DataFrame, fs_item_accounts: DataFrame) -> DataFrame:
     """Accounts with a non-zero balance that no range of a statement version covers."""
     balances = account_balances(gl).where(F.col("balance") != 0)
-    hits = within_ranges(balances, "racct", _ranges(fs_item_accounts), how="left")
+    hits = within_ranges(balances, "racct", _ranges(fs_item_accounts), keep_keys=True)
     covered = hits.groupBy("racct", "balance").agg(F.collect_set("versn").alias("covered_by"))
     # Every account is judged under every version: that product is the report before its filter.
     versions = fs_item_accounts.select("versn").distinct()
@@ -80,30 +80,16 @@ def overlapping_account_ranges(fs_item_accounts: DataFrame) -> DataFrame:
     """Pairs of valid ranges of one version that overlap and feed the same balance side.
 
     Of two overlapping ranges, the one that starts later starts inside the
-    other. So each range's start is matched, by its account-prefix bucket,
-    only against the ranges whose bucketed span covers that bucket (see
-    ``operators.ranges``), and the exact overlap test runs on those
-    candidates; the bucketed spans are broadcast after a size check.
+    other. So each range's start is looked up among the ranges that hold it (see ``operators.ranges``).
     """
     valid = fs_item_accounts.where(F.col("vonkt") <= F.col("bilkt")).select(
         "versn", "ergsl", "vonkt", "bilkt", (F.col("soll") == "X").alias("s"), (F.col("haben") == "X").alias("h")
     ).distinct()
-    start = shared_start(valid)
-    lo, hi = after(F.col("vonkt"), start), after(F.col("bilkt"), start)
-    spans = valid.select(
-        *[F.col(c).alias(f"{c}_a") for c in valid.columns],
-        F.explode(buckets_spanned(lo, hi)).alias("bucket"),
-    )
-    starts = valid.select(*[F.col(c).alias(f"{c}_b") for c in valid.columns], key_bucket(lo).alias("bucket"))
-    inside = (
-        (F.col("versn_a") == F.col("versn_b"))
-        & (F.col("vonkt_a") <= F.col("vonkt_b"))
-        & (F.col("vonkt_b") <= F.col("bilkt_a"))
-        & ((F.col("s_a") & F.col("s_b")) | (F.col("h_a") & F.col("h_b")))
+    spans, starts = (valid.select(*[F.col(c).alias(f"{c}_{side}") for c in valid.columns]) for side in "ab")
+    pairs = within_ranges(starts, "vonkt_b", spans, "vonkt_a", "bilkt_a", equi=[("versn_b", "versn_a")]).where(
+        ((F.col("s_a") & F.col("s_b")) | (F.col("h_a") & F.col("h_b")))
         & ~((F.col("ergsl_a") == F.col("ergsl_b")) & (F.col("vonkt_a") == F.col("vonkt_b")))
     )
-    side = F.broadcast(spans) if is_small(spans) else spans
-    pairs = starts.join(side, ["bucket"], "inner").where(inside)
     first = F.struct("ergsl_a", "vonkt_a") < F.struct("ergsl_b", "vonkt_b")
     return pairs.select(
         F.col("versn_a").alias("versn"),
@@ -186,7 +172,7 @@ def _statement(values: DataFrame, fs_items: DataFrame, ranges: DataFrame, versio
     A value goes to the item of every range that takes it (debit side > 0, credit side < 0). Groups
     whose values no range takes stay in the joins, so one pass over the ledger also lists the groups.
     """
-    hits = within_ranges(values, "racct", _ranges(ranges.where(F.col("versn") == version)), how="left")
+    hits = within_ranges(values, "racct", _ranges(ranges.where(F.col("versn") == version)), keep_keys=True)
     takes = (F.col("takes_debit") & (F.col("value") > 0)) | (F.col("takes_credit") & (F.col("value") < 0))
     received = hits.select(*group_cols, "value", F.when(takes, F.col("ergsl")).alias("taker"))
     pairs, _ = ancestor_closure(fs_items.where(F.col("versn") == version))

@@ -1,7 +1,7 @@
 """Lake tables published through their manifest.
 
 Each write lands in a fresh version folder under the table root; only after
-the data is complete is the manifest rewritten to name the new files, and
+the data is complete is a manifest of the new files written and made the current one, and
 only then are files of older versions removed. Readers load what the manifest
 names, so a table is always replaced whole or not at all, a failed or
 abandoned write is invisible, and a job may read the current version while
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from lakestage.sinks.manifest import manifest_path, read_from_manifest, read_manifest, write_manifest
 from lakestage.sinks.overwrite import overwrite
-from lakestage.sinks.paths import hadoop_fs, normalize_plain, qualify
+from lakestage.sinks.paths import normalize_plain, qualify
 from lakestage.sinks.vacuum import vacuum
 
 
@@ -33,8 +33,7 @@ class VersionedTable:
 
     def exists(self, spark: SparkSession) -> bool:
         """True once a version has been published."""
-        fs, p = hadoop_fs(spark, manifest_path(self.root))
-        return bool(fs.exists(p))
+        return manifest_path(spark, self.root) is not None
 
     def current_version(self, spark: SparkSession) -> str | None:
         """The version folder the manifest points at (``None`` before the first commit)."""

@@ -69,15 +69,32 @@ def test_range_join_property(spark):
     check()
 
 
-def test_zero_padded_accounts_spread_over_buckets(spark):
+def test_every_number_of_a_range_has_exactly_one_of_its_prefixes(spark):
+    import random
+
     from pyspark.sql import functions as F
 
-    from lakestage.operators.ranges import after, key_bucket, shared_start, within_ranges
+    from lakestage.operators.ranges import covering_prefixes
+
+    pick = random.Random(4)
+    bounds = [("000", "999"), ("120", "120"), ("100", "199"), ("099", "100"), ("001", "998"), ("110", "134")]
+    bounds += [tuple(sorted(f"{pick.randrange(1000):03d}" for _ in "ab")) for _ in range(60)]
+    found = spark.createDataFrame(bounds, "lo string, hi string").select("lo", "hi", covering_prefixes(F.col("lo"), F.col("hi")).alias("p"))
+    for lo, hi, prefixes in found.collect():
+        for number in (f"{n:03d}" for n in range(1000)):
+            assert sum(number.startswith(p) for p in prefixes) == (lo <= number <= hi), (lo, hi, number, prefixes)
+    widest = spark.createDataFrame([("0111111111", "9888888888")], "lo string, hi string")
+    assert widest.select(F.size(covering_prefixes(F.col("lo"), F.col("hi")))).first()[0] <= 172
+
+
+def test_keys_outside_all_ranges_can_be_kept(spark):
+    from pyspark.sql import functions as F
+
+    from lakestage.operators.ranges import within_ranges
 
     keys = spark.range(0, 90_000, 100).select(F.format_string("%010d", "id").alias("acct"))
     ranges = spark.createDataFrame([("a", "0000001000", "0000049999"), ("b", "0000050000", "0000089999")], "item string, vonkt string, bilkt string")
-    start = shared_start(ranges)
-    assert start == "00000"
-    assert keys.select(key_bucket(after(F.col("acct"), start))).distinct().count() == 900
-    hits = within_ranges(keys, "acct", ranges, how="left").groupBy("item").count().collect()
-    assert {r.item: r["count"] for r in hits} == {None: 10, "a": 490, "b": 400}
+    hits = within_ranges(keys, "acct", ranges, keep_keys=True).groupBy("item").count().collect()
+    assert {r.item: r["count"] for r in hits} == {None: 900, "a": 490, "b": 400}
+    assert within_ranges(keys, "acct", ranges.limit(0), keep_keys=True).count() == 900
+    assert within_ranges(keys, "acct", ranges.limit(0)).count() == 0

@@ -229,3 +229,41 @@ def test_an_upsert_stopped_between_deleting_and_replacing_loses_no_row(spark, fo
     merge([(4, 2, 1)])
     stored = module.read_partitioned(spark, folder, spark.createDataFrame([], schema).schema)
     assert sorted(tuple(r) for r in stored.collect()) == [(1, 1, 2), (2, 1, 1), (3, 2, 1), (4, 2, 1)]
+
+
+def test_a_table_stays_whole_wherever_publishing_stops(spark, folder, monkeypatch):
+    from lakestage.sinks import manifest
+
+    table = VersionedTable(folder)
+
+    class Stopping:
+        """A file system that ends the run at its n-th change."""
+
+        def __init__(self, fs, left):
+            self.fs, self.left = fs, left
+
+        def __getattr__(self, name):
+            if name in ("create", "delete", "rename"):
+                self.left[0] -= 1
+                if self.left[0] < 0:
+                    raise OSError("stopped here by the test")
+            return getattr(self.fs, name)
+
+    plain, rows, stops = manifest.hadoop_fs, None, 0
+    for first in range(10):
+        left = [first]
+        with monkeypatch.context() as patch:
+            patch.setattr(manifest, "hadoop_fs", lambda spark, path: (lambda fs, p: (Stopping(fs, left), p))(*plain(spark, path)))
+            try:
+                table.commit(spark.range(10 + first))
+                finished = True
+            except OSError:
+                finished, stops = False, stops + 1
+        if rows is None and not finished and not table.exists(spark):
+            continue  # nothing was ever published
+        found = table.read(spark).count()
+        assert found == 10 + first or (not finished and found == rows)
+        rows = found
+    assert finished and stops >= 3
+    table.commit(spark.range(3))
+    assert table.read(spark).count() == 3 and len(os.listdir(manifest.manifests_path(folder))) <= 4
