@@ -1,12 +1,12 @@
 """Documents whose word shingles overlap: an exact n-gram Jaccard join, by prefix filters under several orders.
 
-Two texts can only be alike if most shingles of each also occur elsewhere. A first pass
-counts, for every text, how many do; texts that fall short drop out. The rest are
-filtered by prefixes: under any order of all shingles, alike texts share one of their
-first few. Texts joined by such shares form candidate classes, and only texts that meet in
-one class under every order are compared, shingle by shingle.
+Under any order of all shingles, alike texts have some of their first ones in common. A first pass orders
+shingles by hash, which costs nothing, and keeps the texts that meet enough others so.
+For those it is counted how many texts have each shingle. Then shingles are ordered rarest first, in two ways that
+break ties differently: what many texts share comes last and brings nobody together. Candidates
+share one of their first shingles under both orders, and only they are compared in full.
 
-Classes of any size are compared in blocks, and each comparison task returns a spanning
+Candidates of any number are compared in blocks, and each comparison task returns a spanning
 forest of its links, never all pairs.
 """
 
@@ -23,10 +23,12 @@ from lakestage.llm.components import components
 from lakestage.llm.hashing import mixed, runs, signed, word_hashes
 from lakestage.llm.tables import stored
 
-#: Orders of all shingles that candidates must agree under.
+#: Ways to break ties between equally rare shingles; each gives an order that candidates must agree under.
 ORDERS = (1, 2)
-#: Sets compared in one task at most.
-BLOCK = 1024
+#: Sets compared in one task at most, and about how many shingles they may have in all.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 23
+#: Per cent of its shingles that a text sends in the first pass beyond those that find one in common.
+SPARE = 15
 #: Bits of a shingle that the first pass sends; a chance match only lets a text stay in.
 SENT_BITS = 48
 #: Stands in for the texts whose shingle was counted in its own batch.
@@ -60,20 +62,26 @@ def least_shared(n: np.ndarray | int, percent: int):
     return -(-n * percent // 100)
 
 
-def send_shingles(width: int, parts: int):
-    """For each batch: its sets' sizes, and its shingles dealt to ``parts`` by hash.
+def least_met(n: np.ndarray | int, percent: int):
+    """Of the shingles that a set of ``n`` sends, those that every alike set sends too at least, if it has as many."""
+    return np.minimum(n * SPARE // 100 + 1, least_shared(n, percent))
 
-    A shingle that several texts of the batch have is counted here and sent once.
+
+def send_shingles(width: int, percent: int, parts: int):
+    """For each batch: its sets' sizes, and its sets' first shingles by hash, dealt to ``parts``.
+
+    A shingle that several texts of the batch send is counted here and sent once.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            sets = list(shingle_sets(batch.column(1), width))
+            keys, rows = np.unique(batch.column(0).to_numpy(), return_index=True)
+            sets = list(shingle_sets(batch.column(1).take(pa.array(rows)), width))
             sizes = np.array([len(s) for s in sets], np.int64)
             ids = np.array([int(mixed(s.sum(keepdims=True) + np.uint64(len(s)))[0]) if len(s) else 0 for s in sets], np.uint64)
-            tokens = np.concatenate(sets) >> np.uint64(64 - SENT_BITS) if len(sets) else np.zeros(0, np.uint64)
-            owner = np.repeat(np.arange(len(sets)), sizes)
+            sent = sizes - least_shared(sizes, percent) + least_met(sizes, percent)
+            tokens = np.concatenate([s[:n] for s, n in zip(sets, sent)]) >> np.uint64(64 - SENT_BITS) if len(sets) else np.zeros(0, np.uint64)
+            owner = np.repeat(np.arange(len(sets)), sent)
             order = np.argsort(tokens, kind="stable")
             tokens, owner = tokens[order], owner[order]
             first = np.ones(len(tokens), bool)
@@ -81,7 +89,9 @@ def send_shingles(width: int, parts: int):
             repeated = ~first
             repeated[:-1] |= ~first[1:]
             here = np.bincount(owner[repeated], minlength=len(sets))
-            yield block_rows([-1], [keys], [np.stack([sizes, here, signed(ids)]).tobytes()], [b""])
+            enough = least_met(least_shared(sizes, percent), percent)
+            figures = np.stack([sizes, here, signed(ids), enough]).tobytes()
+            yield block_rows([-1 - int(ids.sum()) % parts], [keys], [figures], [b""])
 
             known = repeated[first]
             tokens, owner = tokens[first], np.where(known, len(sets), owner[first])
@@ -113,8 +123,15 @@ def block_rows(parts, keys, data, owners) -> pa.RecordBatch:
     )
 
 
+MET = "key long, n long, here long, set_id long, enough long, elsewhere long"
+
+
 def count_elsewhere(part: pa.Table) -> pa.Table:
-    """For the blocks of one part: how many of each text's shingles other batches have too."""
+    """For the blocks of one part: how many of each text's shingles other texts have too; sizes pass through."""
+    if part["part"][0].as_py() < 0:
+        figures = np.concatenate([np.frombuffer(d.as_py(), np.int64).reshape(4, -1) for d in part["data"]], axis=1)
+        keys = pa.concat_arrays([k.values for k in part["keys"]])
+        return pa.table([keys, *map(pa.array, figures), pa.nulls(len(keys), pa.int64())], names=["key", "n", "here", "set_id", "enough", "elsewhere"])
     tokens, keys = [], []
     for row in part.to_pylist():
         owners = np.frombuffer(row["owners"], np.uint16 if len(row["keys"]) < 1 << 16 else np.uint32)
@@ -122,49 +139,57 @@ def count_elsewhere(part: pa.Table) -> pa.Table:
         tokens.append(np.cumsum(np.frombuffer(gaps, np.uint64)))
         keys.append(np.array(row["keys"], np.int64)[owners])
     tokens, keys = np.concatenate(tokens), np.concatenate(keys)
-    order = np.argsort(tokens, kind="stable")
-    same = tokens[order][1:] == tokens[order][:-1]
-    repeated = np.zeros(len(tokens), bool)
-    repeated[1:] |= same
-    repeated[:-1] |= same
-    keys, counts = np.unique(keys[order][repeated], return_counts=True)
-    return pa.table({"key": keys[keys != NOBODY], "elsewhere": counts[keys != NOBODY]})
-
-
-def prefix(tokens: np.ndarray, seed: int, percent: int) -> np.ndarray:
-    """The first shingles of a set under order ``seed``, enough to meet every alike set in one."""
-    rank = mixed(tokens ^ np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64)))
-    length = len(tokens) - least_shared(len(tokens), percent) + 1
-    return tokens[np.argpartition(rank, length - 1)[:length]]
-
-
-def find_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among ``sets``, by counting every pair's common shingles."""
-    sizes = np.array([len(s) for s in sets], np.float32)
-    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
+    order = np.lexsort((keys, tokens))
+    tokens, keys = tokens[order], keys[order]
+    begins = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    ends = np.append(begins[1:], len(tokens))
+    shared = np.repeat(keys[begins] != keys[ends - 1], ends - begins)
+    keys, counts = np.unique(keys[shared], return_counts=True)
+    keys, counts = keys[keys != NOBODY], counts[keys != NOBODY]
+    nothing = pa.nulls(len(keys), pa.int64())
+    return pa.table([pa.array(keys), *[nothing] * 4, pa.array(counts)], names=["key", "n", "here", "set_id", "enough", "elsewhere"])
+
+
+def common_tokens(lists: list[np.ndarray]) -> np.ndarray:
+    """How many tokens every two of ``lists`` have in common."""
+    tokens = np.concatenate(lists)
+    owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    _, token, count = np.unique(tokens, return_inverse=True, return_counts=True)
     shared = count[token] > 1
     token, owner = np.unique(token[shared], return_inverse=True)[1], owner[shared]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 8192
     order = np.argsort(token, kind="stable")
     token, owner = token[order], owner[order]
+    common, width = np.zeros((len(lists), len(lists)), np.int64), 8192
     for start in range(0, int(token[-1]) + 1 if len(token) else 0, width):
         a, b = np.searchsorted(token, [start, start + width])
-        has = np.zeros((len(sets), width), np.float32)
+        has = np.zeros((len(lists), width), np.float32)
         has[owner[a:b], token[a:b] - start] = 1
-        common += has @ has.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    np.fill_diagonal(linked, False)
-    forest, unseen = [], np.ones(len(sets), bool)
-    for root in range(len(sets)):
+        common += (has @ has.T).astype(np.int64)
+    return common
+
+
+def find_links(sets: list[np.ndarray], firsts: list[list[np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links among ``sets``.
+
+    Candidates are pairs that have one of their first shingles in common under every order; ``firsts`` lists
+    those of all sets for each order. Sets without a candidate are not compared.
+    """
+    candidates = np.logical_and.reduce([common_tokens(first) > 0 for first in firsts])
+    np.fill_diagonal(candidates, False)
+    rows = np.flatnonzero(candidates.any(axis=1))
+    if not len(rows):
+        return []
+    common, sizes = common_tokens([sets[i] for i in rows]), np.array([len(sets[i]) for i in rows], np.int64)
+    linked = candidates[np.ix_(rows, rows)] & (100 * common >= percent * (sizes[:, None] + sizes - common))
+    forest, unseen = [], np.ones(len(rows), bool)
+    for root in range(len(rows)):
         if unseen[root]:
             unseen[root], queue = False, [root]
             while queue:
                 at = queue.pop()
                 found = np.flatnonzero(linked[at] & unseen)
                 unseen[found] = False
-                forest += [(at, int(x)) for x in found]
+                forest += [(int(rows[at]), int(rows[x])) for x in found]
                 queue += found.tolist()
     return forest
 
@@ -172,9 +197,10 @@ def find_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def compare_classes(percent: int):
     """Links within runs of rows that share a class; the rows come sorted by class."""
 
-    def links(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+    def links(ids: list[int], sets: list[tuple]) -> pa.RecordBatch:
         unique = dict(zip(ids, sets))
-        ids, forest = list(unique), find_links(list(unique.values()), percent) if len(unique) > 1 else []
+        ids, (whole, *firsts) = list(unique), [list(column) for column in zip(*unique.values())]
+        forest = find_links(whole, firsts, percent) if len(ids) > 1 else []
         return pa.record_batch(
             [pa.array([ids[x] for x, _ in forest], pa.int64()), pa.array([ids[y] for _, y in forest], pa.int64())], ["a", "b"]
         )
@@ -182,34 +208,47 @@ def compare_classes(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, ids, sets = None, [], []
         for batch in batches:
-            for label, set_id, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for label, set_id, *lists in zip(*batch.columns):
+                label, set_id = label.as_py(), set_id.as_py()
                 if label != current:
                     if len(ids) > 1:
                         yield links(ids, sets)
                     current, ids, sets = label, [], []
                 ids.append(set_id)
-                sets.append(np.frombuffer(data, np.uint64))
+                sets.append(tuple(x.values.to_numpy() for x in lists))
         if len(ids) > 1:
             yield links(ids, sets)
 
     return compare
 
 
-def candidate_classes(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id, label`` of the sets that share a label with another under every order."""
+def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n`` and for each order a set's first shingles, rarest first, enough to meet every alike set.
 
-    def prefixes(seed: int):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [signed(prefix(np.frombuffer(s.as_py(), np.uint64), seed, percent)) for s in batch.column(1)]
-                yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["set_id", "tokens"])
-
-        return cut
-
-    labels = sets.select("set_id", F.lit(0).cast("long").alias("label"))
+    Shingles of one set alone come first of all and meet nobody. Sets that have too many of them are left out.
+    """
+    tokens = sets.select("set_id", "n", F.explode("shingles").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
+    known = tokens.join(shared, "token").groupBy("set_id", "n").agg(F.collect_list(F.struct("texts", "token")).alias("known"))
+    length = F.size("known") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    firsts = [
+        F.transform(
+            F.slice(F.array_sort(F.transform("known", lambda x: F.struct(x["texts"], F.xxhash64(x["token"], F.lit(seed)), x["token"].alias("token")))), 1, length),
+            lambda x: x["token"],
+        ).alias(f"first_{seed}")
+        for seed in ORDERS
+    ]
+    return known.where(length > 0).select("set_id", "n", *firsts)
+
+
+def candidate_classes(firsts: DataFrame) -> DataFrame:
+    """``set_id, label`` of the sets that share one of their first shingles with another under every order.
+
+    Candidates always have one label. It brings them into the same tasks; it does not make all that have it candidates.
+    """
+    labels = firsts.select("set_id", F.lit(0).cast("long").alias("label"))
     for seed in ORDERS:
-        tokens = sets.mapInArrow(prefixes(seed), "set_id long, tokens array<long>")
-        rows = tokens.join(labels, "set_id").select("set_id", F.explode("tokens").alias("token"), "label")
+        rows = firsts.join(labels, "set_id").select("set_id", F.explode(f"first_{seed}").alias("token"), "label")
         hubs = rows.groupBy("label", "token").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
         shares = rows.join(hubs, ["label", "token"]).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
         labels = components(shares).select(F.col("node").alias("set_id"), F.col("root").alias("label"))
@@ -229,41 +268,36 @@ def link_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFr
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), text.alias("text"))
     parts = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    blocks = stored(given.select("text_id", "text").mapInArrow(send_shingles(width, parts), BLOCKS), "shingles")
-    elsewhere = blocks.where("part >= 0").groupBy("part").applyInArrow(count_elsewhere, "key long, elsewhere long")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, data in zip(batch.column(0), batch.column(1)):
-                sizes, here, ids = np.frombuffer(data.as_py(), np.int64).reshape(3, -1)
-                yield pa.record_batch([keys.values, pa.array(sizes), pa.array(here), pa.array(ids)], ["key", "n", "here", "set_id"])
-
-    texts = blocks.where("part = -1").select("keys", "data").mapInArrow(unpack, "key long, n long, here long, set_id long")
-    texts = texts.groupBy("key").agg(F.first("n").alias("n"), F.max("here").alias("here"), F.first("set_id").alias("set_id"))
-    counted = texts.join(elsewhere.groupBy("key").agg(F.sum("elsewhere").alias("elsewhere")), "key", "left")
-    texts = stored(counted.withColumn("met", F.col("here") + F.coalesce("elsewhere", F.lit(0))), "texts")
+    blocks = given.select("text_id", "text").mapInArrow(send_shingles(width, percent, parts), BLOCKS)
+    met = blocks.groupBy("part").applyInArrow(count_elsewhere, MET)
+    figures = [F.max(c).alias(c) for c in ("n", "here", "set_id", "enough")]
+    texts = stored(met.groupBy("key").agg(*figures, F.coalesce(F.sum("elsewhere"), F.lit(0)).alias("elsewhere")), "texts")
 
-    alive = texts.where((F.col("n") > 0) & (100 * F.col("met") >= percent * F.col("n")))
+    alive = texts.where((F.col("n") > 0) & (F.col("here") + F.col("elsewhere") >= F.col("enough")))
     chosen = alive.groupBy("set_id").agg(F.min("key").alias("text_id"))
     one = given.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
-    chosen = chosen.join(one, "text_id")
+    chosen = stored(chosen.join(one, "text_id"), "chosen")  # Spark then knows its size, and whether texts must be shuffled to meet it
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
-            yield pa.record_batch([batch.column(0), pa.array(data, pa.binary())], ["set_id", "shingles"])
+            found = [signed(x) for x in shingle_sets(batch.column(1), width)]
+            sizes = pa.array([len(x) for x in found], pa.int64())
+            yield pa.record_batch([batch.column(0), sizes, pa.array(found, pa.list_(pa.int64()))], ["set_id", "n", "shingles"])
 
     same = given["text_id"].eqNullSafe(chosen["text_id"]) & given["doc_id"].eqNullSafe(chosen["doc_id"])
-    sets = stored(given.join(chosen, same).select("set_id", "text").mapInArrow(as_sets, "set_id long, shingles binary"), "sets")
+    sets = stored(given.join(chosen, same).select("set_id", "text").mapInArrow(as_sets, "set_id long, n long, shingles array<long>"), "sets")
 
-    labels = candidate_classes(sets, percent)
-    sizes = labels.groupBy("label").agg(F.ceil(F.count("*") / (BLOCK // 2)).cast("int").alias("blocks"))
+    firsts = stored(first_shingles(sets, percent), "first-shingles")
+    labels = candidate_classes(firsts).join(firsts.select("set_id", "n"), "set_id")
+    needed = F.greatest(F.ceil(F.count("*") / (BLOCK // 2)), F.ceil(F.sum("n") / (BLOCK_SHINGLES // 2)))
+    sizes = labels.groupBy("label").agg(needed.cast("int").alias("blocks"))
     placed = labels.join(sizes, "label").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    # A class in several blocks is compared block against block.
+    # Sets in several blocks are compared block against block.
     others = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
     tasks = placed.select("set_id", "label", "blocks", "own", others.alias("other")).where("blocks = 1 or own != other")
     task = F.concat_ws(":", "label", F.least("own", "other"), F.greatest("own", "other"))
-    grouped = tasks.select("set_id", task.alias("task")).join(sets, "set_id").select("task", "set_id", "shingles")
+    lists = firsts.drop("n").join(sets.select("set_id", "shingles"), "set_id")
+    grouped = tasks.select("set_id", task.alias("task")).join(lists, "set_id").select("task", "set_id", "shingles", *[f"first_{seed}" for seed in ORDERS])
     links = grouped.repartition("task").sortWithinPartitions("task").mapInArrow(compare_classes(percent), "a long, b long")
 
     roots = components(links)
