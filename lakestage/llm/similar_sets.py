@@ -168,8 +168,8 @@ def common_tokens(lists: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def find_links(sets: list[np.ndarray], firsts: list[list[np.ndarray]], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among ``sets``.
+def find_links(sizes: np.ndarray, sets: list[np.ndarray], firsts: list[list[np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links among sets with these sizes, given the shingles they share with any other.
 
     Candidates are pairs that have one of their first shingles in common under every order; ``firsts`` lists
     those of all sets for each order. Sets without a candidate are not compared.
@@ -179,7 +179,7 @@ def find_links(sets: list[np.ndarray], firsts: list[list[np.ndarray]], percent:
     rows = np.flatnonzero(candidates.any(axis=1))
     if not len(rows):
         return []
-    common, sizes = common_tokens([sets[i] for i in rows]), np.array([len(sets[i]) for i in rows], np.int64)
+    common, sizes = common_tokens([sets[i] for i in rows]), sizes[rows]
     linked = candidates[np.ix_(rows, rows)] & (100 * common >= percent * (sizes[:, None] + sizes - common))
     forest, unseen = [], np.ones(len(rows), bool)
     for root in range(len(rows)):
@@ -199,8 +199,9 @@ def compare_classes(percent: int):
 
     def links(ids: list[int], sets: list[tuple]) -> pa.RecordBatch:
         unique = dict(zip(ids, sets))
-        ids, (whole, *firsts) = list(unique), [list(column) for column in zip(*unique.values())]
-        forest = find_links(whole, firsts, percent) if len(ids) > 1 else []
+        ids, (sizes, rest, *firsts) = list(unique), [list(column) for column in zip(*unique.values())]
+        shared = [np.append(a, b) for a, b in zip(firsts[0], rest)]
+        forest = find_links(np.array(sizes, np.int64), shared, firsts, percent) if len(ids) > 1 else []
         return pa.record_batch(
             [pa.array([ids[x] for x, _ in forest], pa.int64()), pa.array([ids[y] for _, y in forest], pa.int64())], ["a", "b"]
         )
@@ -208,37 +209,40 @@ def compare_classes(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, ids, sets = None, [], []
         for batch in batches:
-            for label, set_id, *lists in zip(*batch.columns):
+            for label, set_id, n, *lists in zip(*batch.columns):
                 label, set_id = label.as_py(), set_id.as_py()
                 if label != current:
                     if len(ids) > 1:
                         yield links(ids, sets)
                     current, ids, sets = label, [], []
                 ids.append(set_id)
-                sets.append(tuple(x.values.to_numpy() for x in lists))
+                sets.append((n.as_py(), *(x.values.to_numpy() for x in lists)))
         if len(ids) > 1:
             yield links(ids, sets)
 
     return compare
 
 
-def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id, n`` and for each order a set's first shingles, rarest first, enough to meet every alike set.
+def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n``, and the shingles of a set that others have too.
 
-    Shingles of one set alone come first of all and meet nobody. Sets that have too many of them are left out.
+    ``first_1`` and ``first_2`` hold its first ones under each order, rarest first, enough to meet every alike set;
+    ``rest`` those that follow ``first_1``. Shingles of one set alone come before them all and meet nobody. Sets that have too many
+    of those are left out.
     """
     tokens = sets.select("set_id", "n", F.explode("shingles").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
     known = tokens.join(shared, "token").groupBy("set_id", "n").agg(F.collect_list(F.struct("texts", "token")).alias("known"))
     length = F.size("known") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    firsts = [
-        F.transform(
-            F.slice(F.array_sort(F.transform("known", lambda x: F.struct(x["texts"], F.xxhash64(x["token"], F.lit(seed)), x["token"].alias("token")))), 1, length),
-            lambda x: x["token"],
-        ).alias(f"first_{seed}")
-        for seed in ORDERS
-    ]
-    return known.where(length > 0).select("set_id", "n", *firsts)
+
+    def ordered(seed: int) -> F.Column:
+        ranked = F.transform("known", lambda x: F.struct(x["texts"], F.xxhash64(x["token"], F.lit(seed)), x["token"].alias("token")))
+        return F.transform(F.array_sort(ranked), lambda x: x["token"])
+
+    orders = [ordered(seed).alias(f"order_{seed}") for seed in ORDERS]
+    firsts = [F.slice(f"order_{seed}", 1, F.col("length")).alias(f"first_{seed}") for seed in ORDERS]
+    rest = F.slice(f"order_{ORDERS[0]}", F.col("length") + 1, F.size(f"order_{ORDERS[0]}")).alias("rest")
+    return known.where(length > 0).select("set_id", "n", length.alias("length"), *orders).select("set_id", "n", *firsts, rest)
 
 
 def candidate_classes(firsts: DataFrame) -> DataFrame:
@@ -287,8 +291,8 @@ def link_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFr
     same = given["text_id"].eqNullSafe(chosen["text_id"]) & given["doc_id"].eqNullSafe(chosen["doc_id"])
     sets = stored(given.join(chosen, same).select("set_id", "text").mapInArrow(as_sets, "set_id long, n long, shingles array<long>"), "sets")
 
-    firsts = stored(first_shingles(sets, percent), "first-shingles")
-    labels = candidate_classes(firsts).join(firsts.select("set_id", "n"), "set_id")
+    shared = stored(shared_shingles(sets, percent), "shared-shingles")
+    labels = candidate_classes(shared).join(shared.select("set_id", "n"), "set_id")
     needed = F.greatest(F.ceil(F.count("*") / (BLOCK // 2)), F.ceil(F.sum("n") / (BLOCK_SHINGLES // 2)))
     sizes = labels.groupBy("label").agg(needed.cast("int").alias("blocks"))
     placed = labels.join(sizes, "label").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
@@ -296,8 +300,8 @@ def link_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFr
     others = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
     tasks = placed.select("set_id", "label", "blocks", "own", others.alias("other")).where("blocks = 1 or own != other")
     task = F.concat_ws(":", "label", F.least("own", "other"), F.greatest("own", "other"))
-    lists = firsts.drop("n").join(sets.select("set_id", "shingles"), "set_id")
-    grouped = tasks.select("set_id", task.alias("task")).join(lists, "set_id").select("task", "set_id", "shingles", *[f"first_{seed}" for seed in ORDERS])
+    tasks = stored(tasks.select("set_id", task.alias("task")), "tasks")  # as above
+    grouped = tasks.join(shared, "set_id").select("task", "set_id", "n", "rest", *[f"first_{seed}" for seed in ORDERS])
     links = grouped.repartition("task").sortWithinPartitions("task").mapInArrow(compare_classes(percent), "a long, b long")
 
     roots = components(links)

@@ -11,13 +11,13 @@ def test_large_sets_just_below_and_at_the_limit():
     every = np.arange(1_000_013)
     for common, linked in ((850_011, []), (850_012, [(0, 1)])):
         a, b = np.append(every[:common], every[common:925_000]), np.append(every[:common], every[925_000:])
-        assert similar_sets.find_links([a, b], [[a[:9], b[:9]]] * 2, 85) == linked
+        assert similar_sets.find_links(np.array([len(a), len(b)]), [a, b], [[a[:9], b[:9]]] * 2, 85) == linked
 
 
 def test_candidates_share_first_shingles_under_every_order():
     sets = [np.arange(100), np.arange(100), np.arange(100)]
     firsts = [[np.array([1]), np.array([1]), np.array([1])], [np.array([2]), np.array([3]), np.array([2])]]
-    assert similar_sets.find_links(sets, firsts, 85) == [(0, 2)]
+    assert similar_sets.find_links(np.array([100] * 3), sets, firsts, 85) == [(0, 2)]
 
 
 def test_groups_of_several_blocks(spark, monkeypatch):
