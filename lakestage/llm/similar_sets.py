@@ -319,10 +319,11 @@ def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
 
     Documents without words all stay. Of rows with equal id and text one stays.
     """
+    name = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).alias("name")
     links = link_documents(docs, percent, width).where("n_shingles > 0")
-    chosen = links.groupBy("root").agg(F.min(F.struct("doc_id", "text_id")).alias("chosen")).select("chosen.*")
+    chosen = links.groupBy("root").agg(F.min(F.struct("doc_id", "text_id")).alias("chosen")).select("chosen.*").select(name, "text_id")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    given = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64(text).alias("own_text"), text.rlike(r"[^\x20\x09-\x0D]").alias("has_words"))
-    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_text") == F.col("text_id"))
-    kept = given.where("has_words").join(chosen, same).dropDuplicates(["own_id", "own_text"]).select("document.*")
+    given = docs.select(F.struct("*").alias("document"), name, F.xxhash64(text).alias("text_id"), text.rlike(r"[^\x20\x09-\x0D]").alias("has_words"))
+    # Equal keys without nulls, so that documents are shuffled once for both steps.
+    kept = given.where("has_words").join(chosen, ["name", "text_id"]).dropDuplicates(["name", "text_id"]).select("document.*")
     return kept.unionByName(given.where("not has_words").select("document.*"))
