@@ -223,6 +223,25 @@ def compare_classes(percent: int):
     return compare
 
 
+def likely_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``rows(pair, ...)`` whose hash ``pair`` may be among those of ``chosen``; only few others stay.
+
+    A map of 2**26 bits goes to every task, whatever the size of ``chosen``, so that a join need not shuffle all rows.
+    """
+    bit = F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(pair, 38) & 63 as int)))").alias("bits")
+    found = chosen.groupBy(F.shiftrightunsigned("pair", 44).alias("word")).agg(bit).toArrow()  # 2**20 rows at most
+    bits = np.zeros(1 << 20, np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair = batch["pair"].to_numpy().view(np.uint64)
+            known = bits[pair >> np.uint64(44)] >> (pair >> np.uint64(38) & np.uint64(63)) & np.uint64(1)
+            yield batch.filter(pa.array(known == 1))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id, n``, and the shingles of a set that others have too.
 
@@ -280,7 +299,8 @@ def link_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFr
     alive = texts.where((F.col("n") > 0) & (F.col("here") + F.col("elsewhere") >= F.col("enough")))
     chosen = alive.groupBy("set_id").agg(F.min("key").alias("text_id"))
     one = given.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
-    chosen = stored(chosen.join(one, "text_id"), "chosen")  # Spark then knows its size, and whether texts must be shuffled to meet it
+    pair = F.xxhash64("text_id", "doc_id").alias("pair")
+    chosen = stored(chosen.join(one, "text_id").select("set_id", "text_id", "doc_id", pair), "chosen")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -288,8 +308,9 @@ def link_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFr
             sizes = pa.array([len(x) for x in found], pa.int64())
             yield pa.record_batch([batch.column(0), sizes, pa.array(found, pa.list_(pa.int64()))], ["set_id", "n", "shingles"])
 
-    same = given["text_id"].eqNullSafe(chosen["text_id"]) & given["doc_id"].eqNullSafe(chosen["doc_id"])
-    sets = stored(given.join(chosen, same).select("set_id", "text").mapInArrow(as_sets, "set_id long, n long, shingles array<long>"), "sets")
+    likely = likely_rows(given.select("text_id", "doc_id", "text", pair), chosen)
+    same = (likely["text_id"] == chosen["text_id"]) & likely["doc_id"].eqNullSafe(chosen["doc_id"])
+    sets = stored(likely.join(chosen, same).select("set_id", "text").mapInArrow(as_sets, "set_id long, n long, shingles array<long>"), "sets")
 
     shared = stored(shared_shingles(sets, percent), "shared-shingles")
     labels = candidate_classes(shared).join(shared.select("set_id", "n"), "set_id")
@@ -299,8 +320,8 @@ def link_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFr
     # Sets in several blocks are compared block against block.
     others = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
     tasks = placed.select("set_id", "label", "blocks", "own", others.alias("other")).where("blocks = 1 or own != other")
-    task = F.concat_ws(":", "label", F.least("own", "other"), F.greatest("own", "other"))
-    tasks = stored(tasks.select("set_id", task.alias("task")), "tasks")  # as above
+    task = F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other"))
+    tasks = stored(tasks.select("set_id", task.alias("task")), "tasks")  # Spark then knows its size, and whether shingles must be shuffled to meet it
     grouped = tasks.join(shared, "set_id").select("task", "set_id", "n", "rest", *[f"first_{seed}" for seed in ORDERS])
     links = grouped.repartition("task").sortWithinPartitions("task").mapInArrow(compare_classes(percent), "a long, b long")
 
