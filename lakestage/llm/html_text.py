@@ -11,7 +11,8 @@ may differ from page to page.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -47,11 +48,10 @@ NO_CONTAINERS = INLINE | PROSE | set("li dt dd tr td th figcaption html body mai
 #: Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.S | re.I,
-)
+#: Elements whose content holds no markup; it goes with them.
+RAW = set("script style textarea title noscript iframe svg".split())
+TAG = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+NAME_END, QUOTE_OR_END = re.compile(r"[\s/>]"), re.compile(r"[>\"']")
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
@@ -80,11 +80,75 @@ def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return "hidden" in given or given.get("aria-hidden", "").strip().lower() == "true" or bool(NOT_SHOWN.search(given.get("style", "")))
 
 
+def finder(pattern: re.Pattern, html: str) -> Callable[[int], int]:
+    """The place of the first match from a place on; asking again within the stretch last searched costs nothing."""
+    start = found = -1
+
+    def find(at: int) -> int:
+        nonlocal start, found
+        if not start <= at <= found:
+            m = pattern.search(html, at)
+            start, found = at, m.start() if m else len(html)
+        return found
+
+    return find
+
+
+def tags(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Markup as (start, end, element name, whether it is an end tag, attributes), in time that grows with the page.
+
+    Comments, declarations and elements without markup inside have no name. A ``<`` whose tag never ends is text.
+    """
+    name_end, quote_or_end = finder(NAME_END, html), finder(QUOTE_OR_END, html)
+    hopeless: set[int] = set()  # quotes from which no end of a tag is reached
+    raw_ends: dict[str, Callable[[int], int]] = {}
+    last, at = html.rfind(">"), 0
+
+    def tag_end(place: int) -> int:
+        """The place of the ``>`` outside quotes that ends a tag, or -1."""
+        passed = []
+        while (place := quote_or_end(place)) < len(html) and place not in hopeless:
+            if html[place] == ">":
+                return place
+            passed.append(place)
+            place = html.find(html[place], place + 1) + 1 or len(html)
+        hopeless.update(passed)
+        return -1
+
+    while m := TAG.search(html, at):
+        start, at = m.start(), m.end()
+        if m[0] == "<!--":
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, "", False, ""
+            continue
+        if start > last:
+            continue
+        if m[0][1] in "!?":
+            at = html.index(">", at) + 1
+            yield start, at, "", False, ""
+            continue
+        after_name = name_end(at)
+        end = tag_end(after_name)
+        if end < 0:
+            continue
+        closing, name = m[0][1] == "/", html[at - 1 : after_name].lower()
+        at = end + 1
+        if name in RAW and not closing:
+            if name not in raw_ends:
+                raw_ends[name] = finder(re.compile(rf"</{name}\s*+>", re.I), html)
+            found = raw_ends[name](at)
+            at = html.index(">", found) + 1 if found < len(html) else found
+            name = ""
+        yield start, at, name, closing, html[after_name:end]
+
+
 class Element:
-    __slots__ = ("tag", "dropped", "article", "first", "digest", "prose")
+    __slots__ = ("tag", "dropped", "article", "first", "block", "digest", "prose")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, first: int):
-        self.tag, self.dropped, self.article, self.first = tag, dropped, article, first
+    def __init__(self, tag: str, dropped: bool, article: bool, first: int, block: int):
+        """``block`` is the depth of the innermost element around a text here that is not inline."""
+        self.tag, self.dropped, self.article, self.first, self.block = tag, dropped, article, first, block
         self.digest, self.prose = 0, False
 
 
@@ -96,7 +160,8 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     blocks: list[tuple[str, bool]] = []
     containers: list[tuple[int, int, int, bool]] = []
     line: list[str] = []
-    stack = [Element("", False, False, 0)]
+    stack = [Element("", False, False, 0, 0)]
+    is_open: Counter[str] = Counter()
 
     def end_block() -> None:
         text = " ".join("".join(line).split())
@@ -110,6 +175,7 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         if element.tag not in INLINE:
             end_block()
         stack.pop()
+        is_open[element.tag] -= 1
         outer = stack[-1]
         if element.digest:
             outer.digest = xxhash.xxh3_64_intdigest(element.digest.to_bytes(8, "little"), outer.digest)
@@ -122,19 +188,18 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             line.append(unescape(part))
 
     at = 0
-    for m in MARKUP.finditer(html):
-        text(html[at : m.start()])
-        at = m.end()
-        if not m[3]:
+    for start, end, tag, closing, attributes in tags(html):
+        text(html[at:start])
+        at = end
+        if not tag:
             continue
-        tag = m[3].lower()
-        if m[2]:
-            if any(e.tag == tag for e in reversed(stack)):
+        if closing:
+            if is_open[tag]:
                 while stack[-1].tag != tag:
                     close(stack[-1])
                 close(stack[-1])
             continue
-        if tag in VOID or m[4].endswith("/") and tag in INLINE:
+        if tag in VOID or attributes.endswith("/") and tag in INLINE:
             if tag == "hr":
                 end_block()
             elif tag == "br":
@@ -143,18 +208,17 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         if tag not in INLINE:
             end_block()
             ended = ENDS.get(tag, {"p"} if tag not in ("td", "th") else set())
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ended:
-                    while len(stack) > depth:
-                        close(stack[-1])
-                    break
-                if stack[depth].tag not in INLINE and stack[depth].tag not in ("p", "td", "th"):
-                    break
-        elif tag in ("td", "th"):
-            text(" ")
+            depth = stack[-1].block
+            while depth and stack[depth].tag not in ended and stack[depth].tag in ("p", "td", "th"):
+                depth = stack[depth - 1].block
+            if depth and stack[depth].tag in ended:
+                while len(stack) > depth:
+                    close(stack[-1])
         outer = stack[-1]
-        dropped = outer.dropped or is_boilerplate(tag, m[4], outer.article)
-        stack.append(Element(tag, dropped, outer.article or tag in ("article", "main"), len(blocks)))
+        dropped = outer.dropped or is_boilerplate(tag, attributes, outer.article)
+        block = outer.block if tag in INLINE else len(stack)
+        stack.append(Element(tag, dropped, outer.article or tag in ("article", "main"), len(blocks), block))
+        is_open[tag] += 1
     text(html[at:])
     while len(stack) > 1:
         close(stack[-1])

@@ -33,6 +33,20 @@ def test_odd_markup():
     assert text_of("<p>open <b>never <p>closed") == "open never\n\nclosed"
 
 
+def test_long_broken_pages_take_linear_time():
+    """Markup broken on purpose: tags that never end, odd quotes, elements nested without end."""
+    n = 100_000
+    assert text_of("<a " * n) == ("<a " * n).strip() and text_of("x<a \"" * n).startswith("x<a")
+    assert text_of("<p>one</p>" + "<script " * n).startswith("one") and text_of("<!" * n + "<!-- one") == "<!" * n
+    assert text_of("<div>x" * n).count("x") == n and text_of("<b>" * n + "</i>" * n + "one") == "one"
+    assert text_of("<ul><li>one<ul>" + "<b>" * n + "<li>two</li>" * n).count("two") == n
+
+
+def test_tags_end_outside_quotes():
+    assert text_of("<p title='a > b'>one</p><p title=\"it's\">two</p>") == "one\n\ntwo"
+    assert text_of("<SCRIPT src='>'>if (a < b) '</p>'</Script ><p>one</p><title>never ends") == "one"
+
+
 def test_what_a_site_repeats_is_deleted(spark):
     rows = [(i, f"http://A.example/{i}", f"<div><div>Welcome to our site</div><p>Story number {i}</p></div>") for i in range(12)]
     rows += [(90, "http://b.example/", "<div>Welcome to our site</div><p>Other</p>"), (91, None, None), (None, "", "<p>x</p>")]
