@@ -198,20 +198,24 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 204
         first += windows
     firsts, sums = np.array(list(filled), np.int64), np.array(list(filled.values()), np.int64)
 
-    def place(batches: Iterator) -> Iterator:
-        for rows in batches:
-            begin = [starts[key] for key in zip(rows["length"], rows["slice"])]
-            rank = rows.pop("nth").to_numpy() - 1 + np.array(begin, np.int64)
-            rows["sequence_id"], rows["offset"] = places.of(rows["length"].to_numpy(), rank)
-            total = sums[np.searchsorted(firsts, rows["sequence_id"], side="right") - 1]
-            rows["padded_length"] = np.where(total & (total - 1), capacity, total)
-            yield rows.drop(columns="slice")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = batch["length"].to_numpy()
+            begin = [starts[key] for key in zip(length.tolist(), batch["slice"].to_pylist())]
+            sequence, offset = places.of(length, batch["nth"].to_numpy() - 1 + np.array(begin, np.int64))
+            total = sums[np.searchsorted(firsts, sequence, side="right") - 1]
+            padded = np.where(total & (total - 1), capacity, total)
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+            yield pa.record_batch(
+                [*(batch[name] for name in names), pa.array(sequence), pa.array(offset), pa.array(padded)],
+                [*names, "sequence_id", "offset", "padded_length"],
+            )
 
     columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     numbered = short.withColumn(
         "nth", F.row_number().over(Window.partitionBy("length", "slice").orderBy("ids_crc32", "doc_id", "start"))
     )
-    placed = numbered.mapInPandas(place, columns + ", sequence_id long, offset long, padded_length long")
+    placed = numbered.mapInArrow(place, columns + ", sequence_id long, offset long, padded_length long")
     whole = pieces.where(F.col("length") == capacity).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         (F.monotonically_increasing_id() + planned).alias("sequence_id"),

@@ -89,6 +89,27 @@ def test_packing_places_every_token_once(docs):
     assert packed.length.sum() >= 0.97 * packed.groupby("sequence_id").padded_length.max().sum()
 
 
+def test_pieces_of_each_document(spark, odd_texts):
+    import os
+
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    large = 1152921504606846977  # has no exact floating-point form
+    given = [(None if i == 4 else large + i, t) for i, t in enumerate(odd_texts)]
+    packed = packing.pack(spark.createDataFrame(given, "doc_id long, text string").coalesce(1), capacity=64)
+    found = {}
+    for r in packed.orderBy("doc_id", "start").collect():
+        found.setdefault(r.doc_id, []).append((r.start, r.length, r.ids_crc32, r.doc_tokens))
+    assert set(found) == {i for i, _ in given}
+    for i, text in given:
+        ids, at = [*library.encode(text or "", add_special_tokens=False).ids, 1], 0
+        for start, length, crc, tokens in found[i]:
+            assert (start, tokens, crc) == (at, len(ids), zlib.crc32(np.array(ids[at : at + length], "<u4").tobytes()))
+            at += length
+        assert at == len(ids)
+
+
 def test_encoder_equals_the_tokenizers_library(odd_texts):
     import os
 
