@@ -223,10 +223,10 @@ def compare_classes(percent: int):
     return compare
 
 
-def likely_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``rows(pair, ...)`` whose hash ``pair`` may be among those of ``chosen``; only few others stay.
+def likely_sets(rows: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """``text_id, doc_id, n, shingles`` of the ``rows`` whose hash ``pair`` may be among those of ``chosen``; only few others stay.
 
-    A map of 2**26 bits goes to every task, whatever the size of ``chosen``, so that a join need not shuffle all rows.
+    A map of 2**26 bits goes to every task, whatever the size of ``chosen``, so that a join need not shuffle all texts.
     """
     bit = F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(pair, 38) & 63 as int)))").alias("bits")
     found = chosen.groupBy(F.shiftrightunsigned("pair", 44).alias("word")).agg(bit).toArrow()  # 2**20 rows at most
@@ -237,9 +237,13 @@ def likely_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
         for batch in batches:
             pair = batch["pair"].to_numpy().view(np.uint64)
             known = bits[pair >> np.uint64(44)] >> (pair >> np.uint64(38) & np.uint64(63)) & np.uint64(1)
-            yield batch.filter(pa.array(known == 1))
+            likely = batch.filter(pa.array(known == 1))
+            shingles = [signed(x) for x in shingle_sets(likely["text"], width)]
+            sizes = pa.array([len(x) for x in shingles], pa.int64())
+            columns = [likely["text_id"], likely["doc_id"], sizes, pa.array(shingles, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["text_id", "doc_id", "n", "shingles"])
 
-    return rows.mapInArrow(keep, rows.schema)
+    return rows.mapInArrow(keep, "text_id long, doc_id long, n long, shingles array<long>")
 
 
 def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -302,15 +306,9 @@ def link_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFr
     pair = F.xxhash64("text_id", "doc_id").alias("pair")
     chosen = stored(chosen.join(one, "text_id").select("set_id", "text_id", "doc_id", pair), "chosen")
 
-    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [signed(x) for x in shingle_sets(batch.column(1), width)]
-            sizes = pa.array([len(x) for x in found], pa.int64())
-            yield pa.record_batch([batch.column(0), sizes, pa.array(found, pa.list_(pa.int64()))], ["set_id", "n", "shingles"])
-
-    likely = likely_rows(given.select("text_id", "doc_id", "text", pair), chosen)
+    likely = likely_sets(given.select("text_id", "doc_id", "text", pair), chosen, width)
     same = (likely["text_id"] == chosen["text_id"]) & likely["doc_id"].eqNullSafe(chosen["doc_id"])
-    sets = stored(likely.join(chosen, same).select("set_id", "text").mapInArrow(as_sets, "set_id long, n long, shingles array<long>"), "sets")
+    sets = stored(likely.join(chosen, same).select("set_id", "n", "shingles"), "sets")
 
     shared = stored(shared_shingles(sets, percent), "shared-shingles")
     labels = candidate_classes(shared).join(shared.select("set_id", "n"), "set_id")
