@@ -255,11 +255,13 @@ def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """
     tokens = sets.select("set_id", "n", F.explode("shingles").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
-    known = tokens.join(shared, "token").groupBy("set_id", "n").agg(F.collect_list(F.struct("texts", "token")).alias("known"))
-    length = F.size("known") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    # Two lists of numbers take half the room of one of structs; both are in the order of the rows.
+    lists = [F.collect_list("texts").alias("counts"), F.collect_list("token").alias("tokens")]
+    known = tokens.join(shared, "token").groupBy("set_id", "n").agg(*lists)
+    length = F.size("tokens") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
 
     def ordered(seed: int) -> F.Column:
-        ranked = F.transform("known", lambda x: F.struct(x["texts"], F.xxhash64(x["token"], F.lit(seed)), x["token"].alias("token")))
+        ranked = F.zip_with("counts", "tokens", lambda n, token: F.struct(n, F.xxhash64(token, F.lit(seed)), token.alias("token")))
         return F.transform(F.array_sort(ranked), lambda x: x["token"])
 
     orders = [ordered(seed).alias(f"order_{seed}") for seed in ORDERS]
