@@ -235,31 +235,39 @@ def test_backoff_model(docs):
     assert scored.where("score > 0 or isnan(score) or score is null").count() == 0
 
 
-def test_backoff_probabilities_sum_to_one(spark):
-    from tests.llm.conftest import prose
-
-    texts = spark.createDataFrame([(prose(i, 40),) for i in range(30)], "text string")
-    counts = Counter(w for r in texts.collect() for w in [*r.text.split(), ""])
-    names = list(counts)
-    words = np.arange(1, len(names) + 1).astype(np.uint64)
-    import pyarrow as pa
-
-    from lakestage.llm.hashing import runs, word_hashes
-
-    hashed = {n: int(word_hashes(*next(runs(pa.array([n])))[1:])[0][0]) if n else 0 for n in names}
-    words = np.array([hashed[n] for n in names], np.uint64)
-    model = backoff_model.Vocabulary(words, np.array([counts[n] for n in names]), sum(counts.values()), len(names), 30)
-    fitted = backoff_model.fit_pairs(texts, model, 4).collect()
-    every = np.arange(len(names))
-    unknown = 0.5 / model.smallest
-    for history in range(len(names) + 1):
-        probability = 10 ** model.backoff[history] * model.alone(every)
-        for part in fitted:
-            pairs, n = np.frombuffer(part.pairs, np.int64), np.frombuffer(part.counts, np.uint32).astype(np.int64)
-            mine = pairs >> 32 == history
-            probability[pairs[mine] & 0xFFFFFFFF] = model.after(pairs[mine] >> 32, pairs[mine] & 0xFFFFFFFF, n[mine])
-        if model.totals[history] > 1:
-            assert abs(probability.sum() + 10 ** model.backoff[history] * unknown - 1) < 1e-9
+def katz(texts):
+    """A backoff model in plain Python: log10 probability of a text's words and end, after checking that every history's probabilities sum to one."""
+    words = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip(["<start>", *t], t))
+    histories = Counter(h for t in texts for h in ["<start>", *t[:-1]])
+    alone = lambda w: (words[w] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+    have = Counter(pairs.values())
+    beyond = 6 * have[6] / have[1]
+    assert beyond < 1
+    discount = {r: min(1, max(0.1, ((r + 1) * have[r + 1] / have[r] / r - beyond) / (1 - beyond))) for r in range(1, 6) if have[r]}
+    after = {}
+    for (h, w), n in pairs.items():
+        after.setdefault(h, {})[w] = discount.get(n, 1) * n
+    weight = {}
+    for h, found in after.items():
+        used = sum(found.values())
+        total = histories[h] + (used >= histories[h] * (1 - 1e-12))
+        after[h] = {w: n / total for w, n in found.items()}
+        weight[h] = (1 - used / total) / (1 - sum(map(alone, found)))
+    probability = lambda h, w: after[h][w] if w in after.get(h, {}) else weight.get(h, 1) * alone(w)
+    for h in after:
+        assert abs(sum(probability(h, w) for w in [*words, "never seen"]) - 1) < 1e-9
+    return lambda t: sum(math.log10(probability(h, w)) for h, w in zip(["<start>", *t], t))
+
+
+@pytest.mark.parametrize("frequent", [0, 12, 1 << 17])
+def test_backoff_scores_equal_a_plain_model(docs, frequent):
+    given = [(r.doc_id, [*WORD.findall((r.text or "").translate(LOWER)), "<end>"]) for r in docs.collect()]
+    model = katz([t for i, t in given if zlib.crc32(("" if i is None else str(i)).encode()) % 5 != 1])
+    found = sorted(((r.doc_id, r.n_tokens, r.score) for r in backoff_model.score(docs, frequent).collect()), key=str)
+    expected = sorted(((i, len(t), model(t)) for i, t in given), key=str)
+    assert [f[:2] for f in found] == [e[:2] for e in expected]
+    assert np.allclose([f[2] for f in found], [e[2] for e in expected], rtol=1e-9)
 
 
 @pytest.mark.parametrize("frequent", [0, 12, piece_lattice.FREQUENT])
