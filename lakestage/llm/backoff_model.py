@@ -32,7 +32,7 @@ END = np.uint64(0)
 #: Pair counts up to this one are discounted.
 DISCOUNTED = 5
 #: Packed pairs are dealt to parts of about this many training tokens.
-PART_TOKENS = 2_000_000
+PART_TOKENS = 4_000_000
 #: Of a history's successors: how many were seen once, twice, ..., the sum of higher counts, and their probability alone.
 SUMS = [*(f"seen{r}" for r in range(1, DISCOUNTED + 2)), "often", "alone"]
 
@@ -282,7 +282,7 @@ def frequent_words(given: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return given.select("text_id", "text").mapInArrow(count, figures)
 
 
-def score(docs: DataFrame, frequent: int = 1 << 17) -> DataFrame:
+def score(docs: DataFrame, frequent: int = 1 << 19) -> DataFrame:
     """Learn from the training part of ``docs(doc_id, text)`` and score every document.
 
     A document is held out if the CRC-32 of its id as text leaves 1 on division by 5; a null id
@@ -292,7 +292,7 @@ def score(docs: DataFrame, frequent: int = 1 << 17) -> DataFrame:
     for each input row. A null text counts as empty: its one token is the end. Texts of any length
     are read whole. An empty table gives no rows.
 
-    ``frequent`` is how many of the most frequent words every task holds; the result is the same for any number.
+    ``frequent`` is how many of the most frequent words every task holds, at 32 bytes each; the result is the same for any number.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
