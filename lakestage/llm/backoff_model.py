@@ -282,7 +282,7 @@ def frequent_words(given: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return given.select("text_id", "text").mapInArrow(count, figures)
 
 
-def score(docs: DataFrame, frequent: int = 1 << 19) -> DataFrame:
+def score(docs: DataFrame, frequent: int = 1 << 18) -> DataFrame:
     """Learn from the training part of ``docs(doc_id, text)`` and score every document.
 
     A document is held out if the CRC-32 of its id as text leaves 1 on division by 5; a null id
