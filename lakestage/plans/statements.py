@@ -202,7 +202,7 @@ def income_statement_by_company(gl: DataFrame, fs_items: DataFrame, fs_item_acco
     return _statement(movements, fs_items, fs_item_accounts, version, ["bukrs", "ryear"], shown)
 
 
-def _first_text(texts: DataFrame, keys: list[str], text_col: str, languages: list[str],
+def first_text(texts: DataFrame, keys: list[str], text_col: str, languages: list[str],
                 type_col: str | None = None, types: list[str] | None = None) -> DataFrame:
     """Per key (and text type) the first language, in preference order, with a non-blank text."""
     order = F.lit(len(languages))
@@ -219,7 +219,7 @@ def _first_text(texts: DataFrame, keys: list[str], text_col: str, languages: lis
 
 def fs_item_captions(fs_items: DataFrame, fs_item_texts: DataFrame, languages=("P", "E")) -> DataFrame:
     """Every item's caption ('K') and total-line text ('E'), by language preference, cleaned."""
-    chosen = _first_text(fs_item_texts, ["versn", "ergsl"], "txt45", list(languages), "txtyp", ["K", "E"])
+    chosen = first_text(fs_item_texts, ["versn", "ergsl"], "txt45", list(languages), "txtyp", ["K", "E"])
     return fs_items.join(chosen, ["versn", "ergsl"], "left").select(
         "versn", "ergsl", "stufe", "seqno",
         clean_text(F.col("text_K")).alias("caption"),
@@ -243,9 +243,9 @@ from fs_items i left join k on k.versn = i.versn and k.ergsl = i.ergsl
 def account_dimension(gl_accounts: DataFrame, gl_account_texts: DataFrame, account_groups: DataFrame,
                       languages=("P", "E", "D"), group_languages=("P", "E")) -> DataFrame:
     """The GL account dimension with description and group name chosen by language, cleaned."""
-    descriptions = _first_text(gl_account_texts, ["ktopl", "saknr"], "txt50", list(languages))
+    descriptions = first_text(gl_account_texts, ["ktopl", "saknr"], "txt50", list(languages))
     groups = broadcast_if_small(
-        _first_text(account_groups, ["ktopl", "ktoks"], "txt30", list(group_languages)).withColumnRenamed(
+        first_text(account_groups, ["ktopl", "ktoks"], "txt30", list(group_languages)).withColumnRenamed(
             "text", "group_text"
         )
     )
