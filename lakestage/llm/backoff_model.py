@@ -335,11 +335,13 @@ def score(docs: DataFrame, frequent: int = 1 << 18) -> DataFrame:
     gain = F.log10(discounted(times, discounts) / F.col("total") / F.col("alone")) - F.col("backoff")
     pair = F.xxhash64("history", "word").alias("pair")
     gains = look_up(pairs, "history", weights, often).select(pair, gain.alias("gain"))
-    seen_pairs = other_pairs(given, vocabulary).select("text_id", pair).join(gains, "pair").groupBy("text_id").agg(F.sum("gain").alias("gain"))
+    other = other_pairs(given, vocabulary).select("text_id", pair).join(gains, "pair").groupBy("text_id").agg(F.sum("gain").alias("gain"))
+    # Written one after the other, so that a task's memory holds the words once.
+    other = stored(other, "other-gains")
+    common = stored(frequent_gains(given, packed, vocabulary, discounts, parts).groupBy("text_id").agg(F.sum("gain").alias("gain")), "frequent-gains")
 
-    own = looked_up.select("text_id", F.lit(1).alias("copies"), "n", "known", "alone", "gain")
-    sums = own
-    for more in (rare, seen_pairs, frequent_gains(given, packed, vocabulary, discounts, parts)):
+    sums = looked_up.select("text_id", F.lit(1).alias("copies"), "n", "known", "alone", "gain")
+    for more in (rare, other, common):
         sums = sums.unionByName(more, allowMissingColumns=True)
     figures = ("copies", "n", "known", "alone", "gain")
     sums = sums.groupBy("text_id").agg(*(F.sum(c).alias(c) for c in figures))
