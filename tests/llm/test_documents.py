@@ -72,6 +72,16 @@ def test_toxic_documents_of_good_text_go(spark):
         assert (kept < 1000).sum() >= 295 and (kept >= 1000).sum() == 0
 
 
+def test_thresholds_come_from_every_trusted_document(spark):
+    word = "transform(sequence(1, 12), i -> concat('w', pmod(xxhash64(id, i), 50)))"
+    docs = spark.range(30_000).selectExpr("id as doc_id", f"array_join({word}, ' ') as text").repartition(8)
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    scored = resampling.with_importance(docs, labels, deviations=0.0).select("document.doc_id", "importance", "usual")
+    found = scored.withColumn("unseen", F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(2)) != 0).toPandas()
+    mean = found.importance[found.unseen].mean()
+    assert found.importance[found.usual].min() >= mean - 1e-12 and found.importance[~found.usual].max() <= mean + 1e-12
+
+
 def test_largest_finds_the_kth_value(spark):
     draws = spark.range(1000).select((F.col("id") * 0.37 - 50).alias("draw"))
     for k in (1, 10, 999, 1000):
