@@ -34,3 +34,21 @@ def test_groups_of_several_blocks(spark, monkeypatch):
         monkeypatch.setattr(similar_sets, "BLOCK", block)
         monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", shingles)
         assert {r.doc_id: r.component_id for r in similar_sets.link_documents(docs).collect()} == expected
+
+
+def test_near_copies_meet_in_proportion_to_their_number(spark, monkeypatch):
+    words, met = prose(23, 300).split(), []
+
+    def counted(df, label):
+        out = stored(df, label)
+        if label == "tasks":
+            met.append(out.count())
+        return out
+
+    stored = similar_sets.stored
+    monkeypatch.setattr(similar_sets, "stored", counted)
+    monkeypatch.setattr(similar_sets, "BLOCK", 8)
+    rows = [(n, " ".join(words[: 3 * n] + [f"word{n}"] + words[3 * n :])) for n in range(80)]
+    linked = similar_sets.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in linked} == {0}
+    assert sum(met) < 4 * len(rows)
