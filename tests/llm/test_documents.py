@@ -297,3 +297,17 @@ def test_empty_tables(docs, labels):
         similar_sets.link_documents(none), repeated_text.remove_repeats(none), personal_data.find(none), backoff_model.score(none), piece_lattice.encode(none),
     ):
         assert result.count() == 0
+
+
+def test_repeats_shuffle_documents_with_more_columns_once(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        docs = spark.createDataFrame([(1, "a text", "en")], "doc_id long, text string, lang string")
+        plan = repeated_text.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+        assert "ReusedExchange" in plan
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
