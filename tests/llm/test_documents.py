@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -280,6 +281,21 @@ def test_backoff_scores_equal_a_plain_model(docs, frequent):
     assert np.allclose([f[2] for f in found], [e[2] for e in expected], rtol=1e-9)
 
 
+def test_packed_pairs_are_small():
+    random = np.random.default_rng(7)
+    hashes = random.integers(1, 1 << 63, 50_000).astype(np.uint64)
+    vocabulary = backoff_model.Vocabulary(hashes, 1_000_000 // np.arange(1, 50_001), 1.0)
+    words = hashes[np.minimum(random.zipf(1.2, 400_000), 50_000) - 1]
+    place, history = vocabulary.places(words)
+    pairs, owners, keys = history << 32 | place, np.sort(random.integers(0, 2000, len(words))), random.integers(-9, 1 << 62, 2000)
+    dealt = pa.Table.from_batches([backoff_model.dealt(5, pairs, owners, keys, 3)])
+    opened = [(pairs, keys[owners]) for _, pairs, keys, owners in backoff_model.opened(dealt)]
+    assert sorted(zip(*map(np.concatenate, zip(*opened)))) == sorted(zip(pairs, keys[owners]))
+    assert (vocabulary.hashes()[place] == words).all()
+    size = sum(len(octets) for c in ("pairs", "owners") for octets in dealt[c].to_pylist())
+    assert size < 2 * len(pairs)
+
+
 @pytest.mark.parametrize("frequent", [0, 12, piece_lattice.FREQUENT])
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd_texts, frequent):
     texts = [t for t in odd_texts if t is None or len(t) < 3500] + ["  a  b \n\nc ", " lead", "tab\tx " + "ab1" * 40]
