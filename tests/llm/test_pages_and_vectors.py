@@ -102,18 +102,18 @@ def test_nearest_vectors(spark):
 
 def test_compared_rows_grow_with_the_queries(spark, monkeypatch):
     random, rows = np.random.default_rng(2), {}
-    for n in (3000, 15_000):
+    for n in (5000, 25_000):
         vectors = random.normal(size=(n, 16))
         table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(vectors)}))
         queries = table.where("vec_id % 50 = 0")
         rows[n] = neighbours.candidates(table, queries, k=10, curves=2, reach=0.3, seed=3).count()
-    assert rows[15_000] <= 5.5 * rows[3000]
+    assert rows[25_000] <= 5.5 * rows[5000]
 
     found = neighbours.nearest(table, queries, k=10).toPandas()
     scores = vectors[::50] @ vectors.T
-    scores[np.arange(300), np.arange(0, n, 50)] = -np.inf
+    scores[np.arange(500), np.arange(0, n, 50)] = -np.inf
     best = {(50 * q, i) for q, ids in enumerate(np.argsort(-scores, axis=1)[:, :10]) for i in ids}
-    assert len(found) == 3000 and len(best & set(zip(found.query_id, found.vec_id))) >= 0.9 * 3000
+    assert len(found) == 5000 and len(best & set(zip(found.query_id, found.vec_id))) >= 0.9 * 5000
     # Few queries in a task at a time: the same neighbours.
-    monkeypatch.setattr(neighbours, "QUERY_BYTES", 100 * 16 * 8)
+    monkeypatch.setattr(neighbours, "QUERY_BYTES", 200 * 16 * 8)
     assert set(map(tuple, neighbours.nearest(table, queries, k=10).collect())) == set(found.itertuples(index=False, name=None))
