@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -306,6 +307,17 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd_texts, frequ
     assert {r.doc_id: r.text for r in piece_lattice.decode(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_pieces_are_encoded_without_shuffling_for_texts_of_any_length(spark, odd_texts):
+    # Texts made up for the test: rare words in many scripts, unknown characters and long words.
+    pick = random.Random(5)
+    rare = [" ".join("".join(pick.choice("abcdeßéжи日🙂▁\u0378") for _ in range(pick.choice([1, 3, 9, 47, 48, 49]))) for _ in range(400)) for _ in range(5)]
+    texts = odd_texts + rare
+    encoded = piece_lattice.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    library = piece_lattice.load(piece_lattice.model_file(None))
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t or "") for i, t in enumerate(texts)}
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     for result in (
