@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakestage.llm import backoff_model, packing, personal_data, piece_lattice, quality_rules, repeated_text, resampling, similar_sets
+from lakestage.llm import backoff_model, ngrams, packing, personal_data, piece_lattice, quality_rules, repeated_text, resampling, similar_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -43,6 +43,16 @@ def test_rule_figures(docs, labels):
     assert rows(found) == sorted(((r.doc_id, *figures(r.text)) for r in docs.collect()), key=str)
 
 
+def test_bucket_counts_cover_every_ngram(spark, docs):
+    # A text made up for the test: white space that parts words, and other blanks that do not.
+    odd = spark.createDataFrame([("a\tb\nc\x0bd\x0ce\rf g\x1ch\x85i\u00a0j\u2003k",)], "text string")
+    assert odd.select(ngrams.words(F.col("text"))).first()[0] == ["a", "b", "c", "d", "e", "f", "g\x1ch\x85i\u00a0j\u2003k"]
+    texts = docs.select("text").union(odd)
+    grams = [gram for row in texts.select(ngrams.hashed_ngrams(ngrams.words(F.col("text")))).collect() for gram in row[0]]
+    expected = np.bincount([gram % ngrams.BUCKETS for gram in grams], minlength=ngrams.BUCKETS) + 0.5
+    assert (ngrams.bucket_counts(texts, 0.5) == expected).all()
+
+
 def test_no_labels_keep_what_passes_the_rules(docs, labels):
     judged = quality_rules.apply_rules(docs, labels.limit(0)).collect()
     assert all(r.kept == (not r.base_failed) for r in judged)
